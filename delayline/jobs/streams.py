@@ -13,7 +13,8 @@ from delayline.session import new_workspace
 from delayline.streaming import aggregates as agg
 
 
-def _run(spark: SparkSession, name: str, aggregate: DataFrame, mode: str = "complete") -> DataFrame:
+def drain_to_table(spark: SparkSession, name: str, aggregate: DataFrame, mode: str = "complete") -> DataFrame:
+    """Run a streaming aggregate until the topic is drained; return its final state."""
     ws = new_workspace(spark, name)
     query = agg.write_state(aggregate, f"{ws}/state", f"{ws}/checkpoint", mode=mode)
     run_to_completion(query)
@@ -32,14 +33,14 @@ def _mean(sum_col: str, n_col: str):
 def stream_hourly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly messages and mean delay per parsed incident label."""
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir))
-    out = _run(spark, "hourly-incidents", agg.hourly_incident_counts(parsed))
+    out = drain_to_table(spark, "hourly-incidents", agg.hourly_incident_counts(parsed))
     return out.select("hour", "incident", "messages", _mean("delay_sum", "delay_n").alias("mean_delay"))
 
 
 def stream_running_incident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running totals of messages and delay per parsed incident label."""
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir))
-    return _run(spark, "running-totals", agg.running_incident_totals(parsed)).select(
+    return drain_to_table(spark, "running-totals", agg.running_incident_totals(parsed)).select(
         "incident", "messages", "total_delay")
 
 
@@ -48,13 +49,13 @@ def stream_publish_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     # The envelope's publish time shares its name with the fact time; rename before decoding.
     stream = message_log_topic(data_dir).stream(spark).withColumnRenamed("timestamp", "publish_time")
     parsed = decode_messages(stream, keep=["publish_time"])
-    return _run(spark, "lateness", agg.publish_lateness(parsed)).select("bucket", "messages")
+    return drain_to_table(spark, "lateness", agg.publish_lateness(parsed)).select("bucket", "messages")
 
 
 def stream_sliding_delay_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming one-hour windows sliding every 15 minutes: messages and mean delay."""
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir))
-    out = _run(spark, "sliding", agg.sliding_delay_mean(parsed))
+    out = drain_to_table(spark, "sliding", agg.sliding_delay_mean(parsed))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "messages", _mean("delay_sum", "delay_n").alias("mean_delay"))
 
@@ -62,7 +63,7 @@ def stream_sliding_delay_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-vehicle incident sessions (messages less than 30 minutes apart)."""
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir))
-    out = _run(spark, "sessions", agg.vehicle_sessions(parsed))
+    out = drain_to_table(spark, "sessions", agg.vehicle_sessions(parsed))
     return out.select("vehicle", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                       "messages", "total_delay")
 
@@ -70,7 +71,7 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly counts closed behind a two-hour watermark; each hour emitted once."""
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir), max_per_trigger=1)
-    out = _run(spark, "watermarked", agg.hourly_counts_watermarked(parsed), mode="append")
+    out = drain_to_table(spark, "watermarked", agg.hourly_counts_watermarked(parsed), mode="append")
     return out.select(F.col("w.start").alias("hour"), "messages",
                       _mean("delay_sum", "delay_n").alias("mean_delay"))
 

@@ -62,11 +62,20 @@ def sliding_delay_mean(parsed: DataFrame, width: str = "1 hour", slide: str = "1
                  F.count(value_or_null("delay")).alias("delay_n")))
 
 
-def vehicle_sessions(parsed: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per-vehicle sessions: messages less than ``gap`` apart share a session."""
-    return (parsed.where(F.col("vehicle").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("vehicle", F.session_window("timestamp", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(value_or_null("delay")).alias("total_delay")))
+def vehicle_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per-vehicle sessions: a message joins the previous one's session when it is less
+    than ``gap_minutes`` after it; the session ends ``gap_minutes`` after its last message.
+
+    Spark merges session windows that touch, so the window gap is one microsecond
+    short of the rule's gap (making "less than" strict) and the end is moved back out.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    windowed = (parsed.where(F.col("vehicle").isNotNull() & F.col("timestamp").isNotNull())
+                .groupBy("vehicle", F.session_window("timestamp", f"{gap_us - 1} microseconds").alias("s"))
+                .agg(F.count(F.lit(1)).alias("messages"), F.sum(value_or_null("delay")).alias("total_delay")))
+    return windowed.select("vehicle", F.struct(F.col("s.start").alias("start"),
+                                               (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("end"))
+                           .alias("s"), "messages", "total_delay")
 
 
 def hourly_counts_watermarked(parsed: DataFrame, delay_threshold: str = "2 hours") -> DataFrame:
