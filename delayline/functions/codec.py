@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delayline.functions.timefn import to_epoch_seconds_col
-from delayline.schema import FACT_COLUMNS, FACT_FIELDS, FACT_SCHEMA
+from delayline.schema import FACT_COLUMNS, FACT_SCHEMA
 
 JSON_OPTIONS = {"timeZone": "UTC"}
 CORRUPT = "_corrupt_record"
@@ -115,5 +115,11 @@ def field_rejected(raw: Column, typed: Column, name: str) -> Column:
     return raw[name].isNotNull() & typed[name].isNull()
 
 
-def fact_field_types() -> dict[str, T.DataType]:
-    return dict(FACT_FIELDS)
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once per row.
+
+    The value goes through a one-element array and a lambda, so the optimizer
+    cannot copy an expensive expression (a JSON parse) into each of ``fn``'s
+    references, for example when it pushes a filter below the projection.
+    """
+    return F.transform(F.array(value), fn)[0]

@@ -123,10 +123,11 @@ def delay_weather_regression(facts: DataFrame) -> DataFrame:
 
 
 def _valid_points(facts: DataFrame) -> DataFrame:
+    """Distinct valid positions with their number of rows (``w``); repeats weigh in, not re-scanned."""
     lat, lon = F.col("latitude"), F.col("longitude")
     return (facts.where(is_value(lat) & is_value(lon) & lat.between(-90, 90) & lon.between(-180, 180)
                         & ~((lat == 0) & (lon == 0)))
-            .select(lat.alias("lat"), lon.alias("lon")))
+            .groupBy(lat.alias("lat"), lon.alias("lon")).agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
 def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
@@ -139,6 +140,13 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     return points.withColumn("cluster", best["k"])
 
 
+def _weighted_means(assigned: DataFrame, prefix: str = "") -> DataFrame:
+    return assigned.groupBy("cluster").agg(
+        (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias(f"{prefix}lat"),
+        (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias(f"{prefix}lon"),
+        F.sum("w").cast("long").alias("members"))
+
+
 def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float]:
     """The point farthest from its nearest center (a top-1, used to reseed an empty cluster)."""
     best = None
@@ -152,39 +160,36 @@ def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tu
 def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 300) -> DataFrame:
     """Eight incident hotspots that are a k-means fixed point.
 
-    Seeds come from Spark ML's k-means|| initialisation; Lloyd iterations then run
-    as DataFrame aggregations (eight centers broadcast as literals, one
-    map-side-combined mean per cluster) until the assignment no longer moves any
-    center.  Centers are kept sorted by (lat, lon) so the final numbering is the
+    Rows are reduced to distinct positions weighted by their row counts, which
+    leaves the k-means objective unchanged.  Seeds come from Spark ML's weighted
+    k-means|| ; Lloyd iterations then run as DataFrame aggregations (centers as
+    literals, one map-side-combined weighted mean per cluster) until no center
+    moves.  Centers are kept sorted by (lat, lon), so the final numbering is the
     one the assignment used.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    points = _valid_points(facts).persist()
     spark = facts.sparkSession
-    distinct = points.distinct().limit(k + 1).count()
+    points = _valid_points(facts).persist()
+    distinct = points.limit(k + 1).count()
     if distinct == 0:
+        points.unpersist()
         return spark.createDataFrame([], "cluster INT, center_lat DOUBLE, center_lon DOUBLE, members BIGINT")
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=min(k, distinct), seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=min(k, distinct), seed=seed, maxIter=10, weightCol="w",
+                   initMode="k-means||").fit(vec)
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    stats = None
     for _ in range(max_iter):
-        stats = (_assign(points, centers).groupBy("cluster")
-                 .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
-                 .collect())
-        moved = {r["cluster"]: (float(r["lat"]), float(r["lon"])) for r in stats}
-        new = sorted(moved.values())
+        stats = _weighted_means(_assign(points, centers)).collect()
+        new = sorted((float(r["lat"]), float(r["lon"])) for r in stats)
         if len(new) < len(centers):
             new = sorted(new + [_farthest_point(points, centers)])
         if all(abs(a[0] - b[0]) <= 1e-12 and abs(a[1] - b[1]) <= 1e-12 for a, b in zip(new, centers)):
             centers = new
             break
         centers = new
-    final = (_assign(points, centers).groupBy("cluster")
-             .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
-                  F.count(F.lit(1)).alias("members")))
+    final = _weighted_means(_assign(points, centers), prefix="center_")
     return final.select(F.col("cluster").cast("int"), "center_lat", "center_lon", "members")
 
 
@@ -227,9 +232,11 @@ def severe_delay_classifier(facts: DataFrame, threshold: float = 30.0, seed: int
         OneHotEncoder(inputCols=["inc_i", "dir_i"], outputCols=["inc_v", "dir_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_f" for c in num] + ["inc_v", "dir_v"], outputCol="features",
                         handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ]
+    train = train.persist()
     model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     from pyspark.ml.functions import vector_to_array
 

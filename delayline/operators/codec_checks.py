@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayline.functions.codec import parse_record
+from delayline.functions.codec import bind, parse_record
 from delayline.functions.timefn import ntz_to_instant_seconds
 from delayline.plans.publish import encode_fact_payloads
 from delayline.schema import DOUBLE_COLUMNS, FACT_COLUMNS
@@ -23,11 +23,14 @@ def round_trip_mismatches(facts: DataFrame) -> DataFrame:
     original to whole seconds.  An empty result means the codec is lossless.
     """
     encoded = encode_fact_payloads(facts)
-    decoded = encoded.select(*FACT_COLUMNS, ntz_to_instant_seconds("timestamp").alias("__ts"),
-                             parse_record(F.col("payload")).alias("__r"))
-    first = None
-    for n in reversed(FACT_COLUMNS):
-        original = F.col("__ts") if n == "timestamp" else F.col(n)
-        same = _same(original, F.col(f"__r.{n}"), n in DOUBLE_COLUMNS)
-        first = F.when(~same, F.lit(n)) if first is None else F.when(~same, F.lit(n)).otherwise(first)
-    return decoded.select(*FACT_COLUMNS, first.alias("field")).where(F.col("field").isNotNull())
+
+    def first_difference(r):
+        first = None
+        for n in reversed(FACT_COLUMNS):
+            original = ntz_to_instant_seconds("timestamp") if n == "timestamp" else F.col(n)
+            same = _same(original, r[n], n in DOUBLE_COLUMNS)
+            first = F.when(~same, F.lit(n)) if first is None else F.when(~same, F.lit(n)).otherwise(first)
+        return first
+
+    field = bind(parse_record(F.col("payload")), first_difference)
+    return encoded.select(*FACT_COLUMNS, field.alias("field")).where(F.col("field").isNotNull())
