@@ -130,14 +130,26 @@ def _valid_points(facts: DataFrame) -> DataFrame:
             .groupBy(lat.alias("lat"), lon.alias("lon")).agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
+def _centers_literal(centers: list[tuple[float, float]]):
+    """Centers as one array literal: its values change between iterations, the plan does not,
+    so Spark reuses the compiled code instead of generating it again for new constants."""
+    return F.array(*[F.struct(F.lit(i).alias("k"), F.lit(a).alias("lat"), F.lit(b).alias("lon"))
+                     for i, (a, b) in enumerate(centers)])
+
+
+def _nearest(centers: list[tuple[float, float]]):
+    """(distance, number) of the nearest center; a strict comparison keeps the lower number on ties."""
+    def step(acc, c):
+        d = (F.col("lat") - c["lat"]) ** 2 + (F.col("lon") - c["lon"]) ** 2
+        return F.when(d < acc["d"], F.struct(d.alias("d"), c["k"].alias("k"))).otherwise(acc)
+
+    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("k"))
+    return F.aggregate(_centers_literal(centers), start, step)
+
+
 def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     """Nearest center by squared degree difference; ties go to the lower number."""
-    best = None
-    for i, (a, b) in enumerate(centers):
-        d = (F.col("lat") - F.lit(a)) ** 2 + (F.col("lon") - F.lit(b)) ** 2
-        cand = F.struct(d.alias("d"), F.lit(i).alias("k"))
-        best = cand if best is None else F.least(best, cand)
-    return points.withColumn("cluster", best["k"])
+    return points.withColumn("cluster", _nearest(centers)["k"])
 
 
 def _weighted_means(assigned: DataFrame, prefix: str = "") -> DataFrame:
@@ -149,11 +161,8 @@ def _weighted_means(assigned: DataFrame, prefix: str = "") -> DataFrame:
 
 def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float]:
     """The point farthest from its nearest center (a top-1, used to reseed an empty cluster)."""
-    best = None
-    for a, b in centers:
-        d = (F.col("lat") - F.lit(a)) ** 2 + (F.col("lon") - F.lit(b)) ** 2
-        best = d if best is None else F.least(best, d)
-    row = points.select("lat", "lon", best.alias("d")).orderBy(F.col("d").desc()).limit(1).collect()[0]
+    row = (points.select("lat", "lon", _nearest(centers)["d"].alias("d"))
+           .orderBy(F.col("d").desc()).limit(1).collect()[0])
     return float(row["lat"]), float(row["lon"])
 
 
@@ -177,7 +186,7 @@ def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_i
         points.unpersist()
         return spark.createDataFrame([], "cluster INT, center_lat DOUBLE, center_lon DOUBLE, members BIGINT")
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=min(k, distinct), seed=seed, maxIter=10, weightCol="w",
+    model = KMeans(k=min(k, distinct), seed=seed, maxIter=60, tol=0.0, weightCol="w",
                    initMode="k-means||").fit(vec)
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     for _ in range(max_iter):
@@ -194,12 +203,17 @@ def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_i
 
 
 def severe_delay_features(facts: DataFrame, threshold: float = 30.0) -> DataFrame:
-    """Model inputs: weather, hour of day, normalized incident and direction, and the label."""
+    """Model inputs: weather (0 plus a missing flag when NULL or NaN), hour of day,
+    normalized incident and direction, and the label ``delay >= threshold``."""
     from delayline.operators.facts import strip_space
 
+    weather = []
+    for c in WEATHER_COLUMNS:
+        weather.append(F.coalesce(value_or_null(c), F.lit(0.0)).alias(c))
+        weather.append((~is_value(c)).cast("double").alias(f"{c}_missing"))
     return facts.where(is_value("delay")).select(
-        *[value_or_null(c).alias(c) for c in WEATHER_COLUMNS],
-        F.hour("timestamp").cast("double").alias("hour"),
+        *weather,
+        F.coalesce(F.hour("timestamp").cast("double"), F.lit(-1.0)).alias("hour"),
         F.coalesce(F.lower(strip_space(F.col("incident"))), F.lit("unknown")).alias("incident_key"),
         F.coalesce(F.upper(strip_space(F.col("direction"))), F.lit("unknown")).alias("direction_key"),
         (F.col("delay") >= F.lit(threshold)).cast("double").alias("label"),
@@ -217,29 +231,26 @@ def severe_delay_classifier(facts: DataFrame, threshold: float = 30.0, seed: int
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     data = severe_delay_features(facts, threshold)
     bucket = F.pmod(F.xxhash64(*data.columns, F.lit(seed)), F.lit(1000))
     data = data.withColumn("__b", bucket)
     train = data.where(F.col("__b") >= int(holdout * 1000))
     test = data.where(F.col("__b") < int(holdout * 1000))
-    num = WEATHER_COLUMNS + ["hour"]
+    numeric = [c for c in data.columns if c in WEATHER_COLUMNS or c.endswith("_missing")] + ["hour"]
     stages = [
-        Imputer(inputCols=num, outputCols=[f"{c}_f" for c in num], strategy="median"),
         StringIndexer(inputCols=["incident_key", "direction_key"], outputCols=["inc_i", "dir_i"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["inc_i", "dir_i"], outputCols=["inc_v", "dir_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_f" for c in num] + ["inc_v", "dir_v"], outputCol="features",
-                        handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
+        VectorAssembler(inputCols=numeric + ["inc_v", "dir_v"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
     ]
     train = train.persist()
     model = Pipeline(stages=stages).fit(train)
     train.unpersist()
     scored = model.transform(test)
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select("incident", "direction", "vehicle", "timestamp", "delay",
                          *WEATHER_COLUMNS,
                          (F.col("label") == 1.0).alias("severe"),
