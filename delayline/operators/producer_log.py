@@ -75,8 +75,9 @@ def delivery_log_reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
     logged = delivered_offsets(log).withColumn("l", F.lit(True))
     present = messages.select("topic", "partition", "offset").distinct().withColumn("p", F.lit(True))
     first = messages.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"))
+    # ``first`` has one row per topic partition: broadcast, bounded by the partition count.
     both = logged.join(present, ["topic", "partition", "offset"], "full_outer").join(
-        first, ["topic", "partition"], "left")
+        F.broadcast(first), ["topic", "partition"], "left")
     l, p = F.coalesce("l", F.lit(False)), F.coalesce("p", F.lit(False))
     missing = l & ~p
     expired = missing & (F.col("first_offset").isNull() | (F.col("offset") < F.col("first_offset")))

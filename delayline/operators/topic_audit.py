@@ -43,6 +43,8 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     bounds = pos.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     succ = pos.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
     pred = pos.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
+    # One row per topic partition: a size bounded by the topic's partition count.
+    bounds = F.broadcast(bounds)
     starts = (pos.join(succ, ["topic", "partition", "offset"], "left_anti")
               .join(bounds, ["topic", "partition"]).where(F.col("offset") < F.col("hi"))
               .select("topic", "partition", (F.col("offset") + 1).alias("gap_start")))
@@ -120,7 +122,9 @@ def consumer_lag_by_partition(messages: DataFrame, ledger: DataFrame) -> DataFra
     """Per topic partition: end offset, committed offset, messages pending and the oldest one."""
     committed = (ledger.where(F.col("committed_at").isNotNull())
                  .groupBy("topic", "partition").agg(F.max("end_offset").alias("committed_offset")))
-    m = messages.select("topic", "partition", "offset", "timestamp").join(committed, ["topic", "partition"], "left")
+    # One row per topic partition, so broadcasting it is bounded; a hot partition never shuffles.
+    m = messages.select("topic", "partition", "offset", "timestamp").join(
+        F.broadcast(committed), ["topic", "partition"], "left")
     pending = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return m.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"),

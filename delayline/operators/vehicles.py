@@ -16,6 +16,7 @@ from delayline.functions.measures import measure_stats, value_or_null
 from delayline.functions.timefn import ntz_micros
 
 DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 
 def vehicle_delay_totals(facts: DataFrame) -> DataFrame:
@@ -58,10 +59,10 @@ ORDER BY total_delay DESC, vehicle LIMIT 10
 """
 
 
-def vehicle_incident_intervals(facts: DataFrame, chunk_us: int = DAY_US) -> DataFrame:
+def vehicle_incident_intervals(facts: DataFrame, chunk_us: int = HOUR_US) -> DataFrame:
     """Per vehicle, the time between consecutive incidents: count, mean, shortest, longest.
 
-    Intervals inside a (vehicle, day) chunk come from a window over that chunk; the
+    Intervals inside a (vehicle, hour) chunk come from a window over that chunk; the
     interval that crosses into a chunk comes from the previous non-empty chunk's
     last time, found by a window over the per-chunk summaries.  The mean needs no
     ordering at all: consecutive intervals telescope to (last - first).
@@ -106,32 +107,49 @@ FROM d GROUP BY vehicle
 """
 
 
-def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7) -> DataFrame:
+def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7, chunk_us: int = HOUR_US) -> DataFrame:
     """For each (vehicle, time), incidents and mean delay over the vehicle's trailing window.
 
-    The window is ``(t - window_days, t]``.  Rows are first reduced to one per
-    (vehicle, time).  Each reduced row is assigned to its own window-wide chunk
-    and copied, as context, into the next chunk; a range window per (vehicle,
-    chunk) then sees every row it needs, so no partition holds more than two
-    chunks of one vehicle.
+    The window is ``(t - window_days, t]``, so its sums are S(t) - S(t - window) for
+    the vehicle's running sums S.  Rows are reduced to one per (vehicle, time); each
+    such point also emits a probe at ``t - window``.  Running sums over points and
+    probes are computed per (vehicle, hour) chunk and carried across chunks through
+    one row per chunk, so no task holds more than an hour of one vehicle.  A probe
+    sorts after points at the same time, so points exactly one window back drop out.
     """
     width = window_days * DAY_US
     points = (facts.where(F.col("vehicle").isNotNull() & F.col("timestamp").isNotNull())
               .groupBy("vehicle", "timestamp")
               .agg(F.count(F.lit(1)).alias("n"), F.sum(value_or_null("delay")).alias("s"),
-                   F.count(value_or_null("delay")).alias("k")))
-    points = points.withColumn("us", ntz_micros("timestamp"))
-    points = points.withColumn("chunk", F.floor(F.col("us") / F.lit(width)).cast("long"))
-    spread = points.select("*", F.explode(F.array(
-        F.struct(F.col("chunk").alias("c"), F.lit(True).alias("own")),
-        F.struct((F.col("chunk") + 1).alias("c"), F.lit(False).alias("own")))).alias("x"))
-    spread = spread.select("vehicle", "timestamp", "us", "n", "s", "k", F.col("x.c").alias("c"),
-                           F.col("x.own").alias("own"))
-    w = Window.partitionBy("vehicle", "c").orderBy("us").rangeBetween(-(width - 1), 0)
-    out = (spread.withColumn("wn", F.sum("n").over(w)).withColumn("ws", F.sum("s").over(w))
-           .withColumn("wk", F.sum("k").over(w)).where("own"))
-    return out.select("vehicle", "timestamp", F.col("wn").cast("long").alias("window_incidents"),
-                      F.when(F.col("wk") > 0, F.col("ws") / F.col("wk")).alias("window_mean_delay"))
+                   F.count(value_or_null("delay")).alias("k"))
+              .withColumn("ref", ntz_micros("timestamp")))
+    own = points.select("vehicle", F.col("ref").alias("t"), F.lit(0).alias("kind"), "ref", "n",
+                        F.coalesce("s", F.lit(0.0)).alias("s"), "k")
+    probe = points.select("vehicle", (F.col("ref") - F.lit(width)).alias("t"), F.lit(1).alias("kind"), "ref",
+                          F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("k"))
+    events = own.unionByName(probe).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)).cast("long"))
+    w_in = (Window.partitionBy("vehicle", "chunk").orderBy("t", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = events.select("vehicle", "chunk", "kind", "ref",
+                            F.sum("n").over(w_in).alias("rn"), F.sum("s").over(w_in).alias("rs"),
+                            F.sum("k").over(w_in).alias("rk"))
+    totals = events.groupBy("vehicle", "chunk").agg(F.sum("n").alias("tn"), F.sum("s").alias("ts"),
+                                                    F.sum("k").alias("tk"))
+    w_c = Window.partitionBy("vehicle").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("vehicle", "chunk", F.coalesce(F.sum("tn").over(w_c), F.lit(0)).alias("cn"),
+                          F.coalesce(F.sum("ts").over(w_c), F.lit(0.0)).alias("cs"),
+                          F.coalesce(F.sum("tk").over(w_c), F.lit(0)).alias("ck"))
+    sums = running.join(carry, ["vehicle", "chunk"]).select(
+        "vehicle", "kind", "ref", (F.col("rn") + F.col("cn")).alias("S_n"),
+        (F.col("rs") + F.col("cs")).alias("S_s"), (F.col("rk") + F.col("ck")).alias("S_k"))
+    at_t = sums.where(F.col("kind") == 0).drop("kind")
+    before = sums.where(F.col("kind") == 1).select("vehicle", "ref", F.col("S_n").alias("B_n"),
+                                                   F.col("S_s").alias("B_s"), F.col("S_k").alias("B_k"))
+    joined = at_t.join(before, ["vehicle", "ref"]).join(points.select("vehicle", "ref", "timestamp"),
+                                                        ["vehicle", "ref"])
+    k = F.col("S_k") - F.col("B_k")
+    return joined.select("vehicle", "timestamp", (F.col("S_n") - F.col("B_n")).cast("long").alias("window_incidents"),
+                         F.when(k > 0, (F.col("S_s") - F.col("B_s")) / k).alias("window_mean_delay"))
 
 
 VEHICLE_ROLLING_DELAY_SQL = """

@@ -74,4 +74,6 @@ def test_chunked_vehicle_windows_match_sql(spark, odd_dir):
     f = read_facts(spark, odd_dir)
     assert_matches_sql(vehicles.vehicle_incident_intervals(f, chunk_us=3_600_000_000), odd_dir,
                        vehicles.VEHICLE_INCIDENT_INTERVALS_SQL)
-    assert_matches_sql(vehicles.vehicle_rolling_delay(f, window_days=7), odd_dir, vehicles.VEHICLE_ROLLING_DELAY_SQL)
+    for chunk in [3_600_000_000, 600_000_000, 86_400_000_000]:
+        assert_matches_sql(vehicles.vehicle_rolling_delay(f, window_days=7, chunk_us=chunk), odd_dir,
+                           vehicles.VEHICLE_ROLLING_DELAY_SQL)
