@@ -123,32 +123,36 @@ def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7, chunk_us: int
               .agg(F.count(F.lit(1)).alias("n"), F.sum(value_or_null("delay")).alias("s"),
                    F.count(value_or_null("delay")).alias("k"))
               .withColumn("ref", ntz_micros("timestamp")))
-    own = points.select("vehicle", F.col("ref").alias("t"), F.lit(0).alias("kind"), "ref", "n",
+    own = points.select("vehicle", F.col("ref").alias("t"), F.lit(0).alias("kind"), "ref", "timestamp", "n",
                         F.coalesce("s", F.lit(0.0)).alias("s"), "k")
     probe = points.select("vehicle", (F.col("ref") - F.lit(width)).alias("t"), F.lit(1).alias("kind"), "ref",
+                          F.lit(None).cast("timestamp_ntz").alias("timestamp"),
                           F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("k"))
     events = own.unionByName(probe).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)).cast("long"))
     w_in = (Window.partitionBy("vehicle", "chunk").orderBy("t", "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = events.select("vehicle", "chunk", "kind", "ref",
+    running = events.select("vehicle", "chunk", "t", "kind", "ref", "timestamp",
                             F.sum("n").over(w_in).alias("rn"), F.sum("s").over(w_in).alias("rs"),
                             F.sum("k").over(w_in).alias("rk"))
-    totals = events.groupBy("vehicle", "chunk").agg(F.sum("n").alias("tn"), F.sum("s").alias("ts"),
-                                                    F.sum("k").alias("tk"))
+    # A chunk's totals are its last running sums.
+    last = F.max_by(F.struct("rn", "rs", "rk"), F.struct("t", "kind"))
+    totals = running.groupBy("vehicle", "chunk").agg(last.alias("tot"))
     w_c = Window.partitionBy("vehicle").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select("vehicle", "chunk", F.coalesce(F.sum("tn").over(w_c), F.lit(0)).alias("cn"),
-                          F.coalesce(F.sum("ts").over(w_c), F.lit(0.0)).alias("cs"),
-                          F.coalesce(F.sum("tk").over(w_c), F.lit(0)).alias("ck"))
+    carry = totals.select("vehicle", "chunk", F.coalesce(F.sum("tot.rn").over(w_c), F.lit(0)).alias("cn"),
+                          F.coalesce(F.sum("tot.rs").over(w_c), F.lit(0.0)).alias("cs"),
+                          F.coalesce(F.sum("tot.rk").over(w_c), F.lit(0)).alias("ck"))
     sums = running.join(carry, ["vehicle", "chunk"]).select(
-        "vehicle", "kind", "ref", (F.col("rn") + F.col("cn")).alias("S_n"),
+        "vehicle", "kind", "ref", "timestamp", (F.col("rn") + F.col("cn")).alias("S_n"),
         (F.col("rs") + F.col("cs")).alias("S_s"), (F.col("rk") + F.col("ck")).alias("S_k"))
-    at_t = sums.where(F.col("kind") == 0).drop("kind")
-    before = sums.where(F.col("kind") == 1).select("vehicle", "ref", F.col("S_n").alias("B_n"),
-                                                   F.col("S_s").alias("B_s"), F.col("S_k").alias("B_k"))
-    joined = at_t.join(before, ["vehicle", "ref"]).join(points.select("vehicle", "ref", "timestamp"),
-                                                        ["vehicle", "ref"])
+    # Each point meets its probe in one two-row group: no self-join, one pass over the sums.
+    at, bt = F.col("kind") == 0, F.col("kind") == 1
+    paired = sums.groupBy("vehicle", "ref").agg(
+        F.max(F.when(at, F.col("timestamp"))).alias("timestamp"),
+        F.max(F.when(at, F.col("S_n"))).alias("S_n"), F.max(F.when(bt, F.col("S_n"))).alias("B_n"),
+        F.max(F.when(at, F.col("S_s"))).alias("S_s"), F.max(F.when(bt, F.col("S_s"))).alias("B_s"),
+        F.max(F.when(at, F.col("S_k"))).alias("S_k"), F.max(F.when(bt, F.col("S_k"))).alias("B_k"))
     k = F.col("S_k") - F.col("B_k")
-    return joined.select("vehicle", "timestamp", (F.col("S_n") - F.col("B_n")).cast("long").alias("window_incidents"),
+    return paired.select("vehicle", "timestamp", (F.col("S_n") - F.col("B_n")).cast("long").alias("window_incidents"),
                          F.when(k > 0, (F.col("S_s") - F.col("B_s")) / k).alias("window_mean_delay"))
 
 
