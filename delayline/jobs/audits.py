@@ -115,3 +115,14 @@ def topic_vs_landed_hourly_counts(spark: SparkSession, data_dir: str) -> DataFra
     both = topic_hours.join(served_hours, "hour", "full_outer")
     m, landed = F.coalesce("messages", F.lit(0)), F.coalesce("landed", F.lit(0))
     return both.select("hour", m.alias("messages"), landed.alias("landed"), (m - landed).alias("difference"))
+
+
+def ingest_batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, duration and rows per second of each committed ingest micro-batch."""
+    return ledger_ops.ingest_batch_throughput(read_ledger(spark, data_dir))
+
+
+def topic_hourly_publish_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, bytes and share per topic partition and publish hour."""
+    return topic_audit.topic_hourly_publish_load(read_messages(spark, data_dir))
+

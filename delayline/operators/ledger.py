@@ -83,3 +83,34 @@ def committed_resume_offsets(ledger: DataFrame) -> DataFrame:
     """Per (topic, partition), the largest committed end offset over all queries."""
     return (ledger.where(F.col("committed_at").isNotNull())
             .groupBy("topic", "partition").agg(F.max("end_offset").alias("resume_offset")))
+
+
+def ingest_batch_throughput(ledger: DataFrame) -> DataFrame:
+    """Per committed micro-batch: partitions, rows, time from first write to last commit, rows per second.
+
+    Only committed attempts count; a batch's duration runs from its earliest
+    committed write to its latest commit.
+    """
+    committed = ledger.where(F.col("committed_at").isNotNull())
+    per = committed.groupBy("query_id", "batch_id").agg(
+        F.countDistinct("partition").alias("partitions"),
+        F.sum("row_count").cast("long").alias("rows"),
+        F.min("written_at").alias("started"),
+        F.max("committed_at").alias("committed"))
+    seconds = (F.unix_micros("committed") - F.unix_micros("started")).cast("double") / 1e6
+    return per.select("query_id", "batch_id", "partitions", "rows", "started", "committed",
+                      seconds.alias("seconds"),
+                      F.when(seconds > 0, F.col("rows") / seconds).alias("rows_per_second"))
+
+
+INGEST_BATCH_THROUGHPUT_SQL = """
+SELECT query_id, batch_id, count(DISTINCT "partition") AS partitions, CAST(sum(row_count) AS BIGINT) AS rows,
+       min(written_at) AS started, max(committed_at) AS committed,
+       (epoch_us(max(committed_at)) - epoch_us(min(written_at))) / 1e6 AS seconds,
+       CASE WHEN epoch_us(max(committed_at)) > epoch_us(min(written_at))
+            THEN sum(row_count) / ((epoch_us(max(committed_at)) - epoch_us(min(written_at))) / 1e6) END
+         AS rows_per_second
+FROM batch_ledger WHERE committed_at IS NOT NULL
+GROUP BY query_id, batch_id
+"""
+

@@ -146,3 +146,33 @@ SELECT m.topic, m."partition", max(m."offset") + 1 AS end_offset, max(c.committe
 FROM feed_messages m LEFT JOIN c ON m.topic = c.topic AND m."partition" = c."partition"
 GROUP BY m.topic, m."partition"
 """
+
+
+def topic_hourly_publish_load(messages: DataFrame) -> DataFrame:
+    """Per topic partition and UTC publish hour: messages, payload bytes and the partition's share.
+
+    Shows how evenly publishing spreads over partitions.  Both aggregates are
+    map-side combined; the per-hour totals are a small table joined back.
+    """
+    from delayline.functions.timefn import utc_hour
+
+    hourly = (messages.groupBy("topic", "partition", utc_hour("timestamp").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("messages"),
+                   F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes")))
+    totals = hourly.groupBy("topic", "hour").agg(F.sum("messages").alias("hour_messages"))
+    return (hourly.join(totals, ["topic", "hour"])
+            .select("topic", "partition", "hour", "messages", "bytes",
+                    (F.col("messages") / F.col("hour_messages")).alias("share")))
+
+
+TOPIC_HOURLY_PUBLISH_LOAD_SQL = """
+WITH h AS (
+  SELECT topic, "partition", make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour,
+         count(*) AS messages, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+  FROM feed_messages GROUP BY ALL
+)
+SELECT topic, "partition", hour, messages, bytes,
+       messages / sum(messages) OVER (PARTITION BY topic, hour) AS share
+FROM h
+"""
+

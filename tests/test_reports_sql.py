@@ -41,6 +41,8 @@ CASES = [
     (audits.consumer_lag_by_partition, topic_audit.CONSUMER_LAG_BY_PARTITION_SQL),
     (audits.ledger_replayed_batches, ledger.LEDGER_REPLAYED_BATCHES_SQL),
     (audits.ledger_resume_offsets, ledger.LEDGER_RESUME_OFFSETS_SQL),
+    (audits.ingest_batch_throughput, ledger.INGEST_BATCH_THROUGHPUT_SQL),
+    (audits.topic_hourly_publish_load, topic_audit.TOPIC_HOURLY_PUBLISH_LOAD_SQL),
 ]
 
 
