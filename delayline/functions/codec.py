@@ -16,7 +16,10 @@ from pyspark.sql import types as T
 from delayline.functions.timefn import to_epoch_seconds_col
 from delayline.schema import FACT_COLUMNS, FACT_SCHEMA
 
-JSON_OPTIONS = {"timeZone": "UTC"}
+# Text times must be ISO-8601 with an offset (or Z); integers are epoch seconds.  Without an
+# explicit pattern Spark would also accept zone-less text and read it in a session zone.
+ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
+JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": ISO_WITH_OFFSET}
 CORRUPT = "_corrupt_record"
 
 # Every field read as its JSON text; used to tell a missing key from a rejected value.
@@ -102,7 +105,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 def raw_fields(text: Column) -> Column:
     """Each fact field's JSON text (NULL when absent or null) plus the corrupt-record marker."""
-    return F.from_json(text, RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, RAW_SCHEMA, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_one_object(raw: Column) -> Column:

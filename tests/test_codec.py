@@ -53,6 +53,9 @@ DECODING_CASES = [
     (b'{"timestamp":1704067200}', {"timestamp": 1704067200}),
     (b'{"timestamp":"2024-01-01T01:00:00+01:00"}', {"timestamp": 1704067200}),
     (b'{"timestamp":1704067200000}', {"timestamp": 1704067200000}),
+    (b'{"timestamp":"2024-01-01T01:00:00","delay":1}', {"delay": 1.0}),
+    (b'{"timestamp":"2024-01-01T00:00Z"}', {"timestamp": 1704067200}),
+    (b'{"timestamp":"2024-01-01","delay":1}', {"delay": 1.0}),
     (b'{"timestamp":1704067200.5,"delay":1}', {"delay": 1.0}),
     (b'{"timestamp":"1704067200","delay":1}', {"delay": 1.0}),
     (b'{}', {}),
