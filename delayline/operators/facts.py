@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delayline.functions.measures import is_value, measure_stats, value_or_null
+from delayline.functions.repeats import repeated_groups
 from delayline.functions.timefn import ntz_hour, ntz_to_instant_seconds
 from delayline.functions.udfs import ship_by_value
 from delayline.schema import FACT_COLUMNS, FACT_FIELDS, WEATHER_COLUMNS
@@ -255,11 +256,11 @@ def fact_column_profile(facts: DataFrame) -> DataFrame:
 def fact_exact_duplicates(facts: DataFrame) -> DataFrame:
     """Distinct fact rows occurring more than once, with their number of copies.
 
-    A ``groupBy`` on all 14 columns: map-side partial counts collapse copies, so a
-    row repeated a billion times reaches the reducers as one row per task.
+    Rows are counted by fingerprint first, so only hashes cross the network for
+    rows that occur once; candidate rows are then grouped on all 14 columns
+    (map-side partial counts collapse copies of a hot row before the shuffle).
     """
-    return (facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return repeated_groups(facts, FACT_COLUMNS, "copies")
 
 
 FACT_EXACT_DUPLICATES_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayline.functions.measures import measure_stats, value_or_null
+from delayline.functions.repeats import repeated_groups
 from delayline.functions.timefn import floor_micros, utc_date, utc_hour
 from delayline.schema import DOUBLE_COLUMNS, FACT_COLUMNS
 
@@ -260,9 +261,9 @@ FAR_FUTURE_US = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC in epoch micr
 def served_row_health(served: DataFrame) -> DataFrame:
     """One row summarizing damage: empty rows, lost vehicles, NaN measures, far times, repeats.
 
-    One shuffle: rows are grouped on all 14 columns (partial aggregation collapses
-    copies on the map side), each group carries its flags, and a global sum folds
-    the groups.  NaN groups with NaN and NULL with NULL, as Spark normalizes keys.
+    The per-row flags are one global aggregate.  Repeats come from grouping only
+    the rows whose fingerprint repeats (see ``functions.repeats``), so rows that
+    occur once never shuffle.  NaN groups with NaN and NULL with NULL.
     """
     any_nan = F.lit(False)
     for c in DOUBLE_COLUMNS:
@@ -271,22 +272,17 @@ def served_row_health(served: DataFrame) -> DataFrame:
     for c in FACT_COLUMNS:
         all_null = all_null & F.col(c).isNull()
     far = F.coalesce(F.unix_micros("timestamp") > F.lit(FAR_FUTURE_US), F.lit(False))
-    groups = served.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    flags = groups.select(
-        "n",
-        F.when(all_null, F.col("n")).otherwise(0).alias("all_null"),
-        F.when(F.col("vehicle").isNull(), F.col("n")).otherwise(0).alias("null_vehicle"),
-        F.when(any_nan, F.col("n")).otherwise(0).alias("nan"),
-        F.when(far, F.col("n")).otherwise(0).alias("far"),
-    )
-    return flags.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum("all_null"), F.lit(0)).cast("long").alias("all_null_rows"),
-        F.coalesce(F.sum("null_vehicle"), F.lit(0)).cast("long").alias("null_vehicle_rows"),
-        F.coalesce(F.sum("nan"), F.lit(0)).cast("long").alias("nan_rows"),
-        F.coalesce(F.sum("far"), F.lit(0)).cast("long").alias("far_time_rows"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-    )
+    per_row = served.select(
+        F.lit(1).cast("long").alias("rows"), all_null.cast("long").alias("all_null_rows"),
+        F.col("vehicle").isNull().cast("long").alias("null_vehicle_rows"), any_nan.cast("long").alias("nan_rows"),
+        far.cast("long").alias("far_time_rows"), F.lit(0).cast("long").alias("repeated_rows"))
+    zero = F.lit(0).cast("long")
+    repeats = repeated_groups(served, FACT_COLUMNS, "n").select(
+        zero.alias("rows"), zero.alias("all_null_rows"), zero.alias("null_vehicle_rows"), zero.alias("nan_rows"),
+        zero.alias("far_time_rows"), (F.col("n") - 1).cast("long").alias("repeated_rows"))
+    # One global sum over per-row flags and per-group repeat counts: no join needed.
+    names = ["rows", "all_null_rows", "null_vehicle_rows", "nan_rows", "far_time_rows", "repeated_rows"]
+    return per_row.unionByName(repeats).agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 SERVED_ROW_HEALTH_SQL = """

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayline.functions.repeats import repeat_candidates
+
 
 def delivery_report(messages: DataFrame) -> DataFrame:
     """Messages and their offset and publish-time range per topic partition."""
@@ -70,10 +72,16 @@ WHERE nxt > "offset" + 1
 
 
 def republished_messages(messages: DataFrame) -> DataFrame:
-    """Payloads published more than once, byte for byte, anywhere in a topic (keys ignored)."""
+    """Payloads published more than once, byte for byte, anywhere in a topic (keys ignored).
+
+    Payloads are counted by fingerprint first; only messages whose fingerprint
+    repeats are grouped on their exact bytes, so unique payloads never shuffle.
+    """
     v = F.col("value")
-    return (messages.where(v.isNotNull() & (F.octet_length(v) > 0))
-            .groupBy("topic", "value")
+    present = messages.where(v.isNotNull() & (F.octet_length(v) > 0)).select(
+        "topic", "value", "partition", "offset", "timestamp")
+    candidates = repeat_candidates(present, ["topic", "value"])
+    return (candidates.groupBy("topic", "value")
             .agg(F.min(F.struct("partition", "offset")).alias("first"), F.count(F.lit(1)).alias("copies"),
                  F.min("timestamp").alias("first_publish"), F.max("timestamp").alias("last_publish"))
             .where(F.col("copies") > 1)
