@@ -199,9 +199,9 @@ SELECT kind, count(*) AS rows FROM (
 def fact_column_profile(facts: DataFrame) -> DataFrame:
     """One row per column: non-NULL and NULL counts, NaNs, distinct values, numeric range, longest text.
 
-    Two aggregations: a wide one-pass aggregate for counts and ranges, and a
-    distinct count over an unpivoted (column, value) table whose map-side partial
-    aggregation keeps one row per distinct value and task.
+    A wide one-pass aggregate gives counts and ranges; distinct counts come from
+    one single-column scan per column (column pruning keeps the total read equal
+    to one scan), each shuffling only partial distinct values.
     """
     numeric = [n for n, t in FACT_FIELDS if isinstance(t, (T.DoubleType, T.IntegerType))]
     aggs = []
@@ -228,20 +228,14 @@ def fact_column_profile(facts: DataFrame) -> DataFrame:
         "__rows",
         F.expr(f"stack({len(FACT_COLUMNS)}, {stack_args}) AS (column, non_null, nans, min_value, max_value, max_chars)"))
 
-    # Distinct non-NULL values per column: one typed slot per type family so NaN groups as one value.
-    slots = {"d": T.DoubleType(), "s": T.StringType(), "i": T.IntegerType(), "t": T.TimestampNTZType()}
-    family = {T.DoubleType: "d", T.StringType: "s", T.IntegerType: "i", T.TimestampNTZType: "t",
-              T.TimestampType: "t"}
-    parts = []
-    for n, t in FACT_FIELDS:
-        fam = family[type(facts.schema[n].dataType)]
-        vals = [F.col(n).cast(slots[k]).alias(k) if k == fam else F.lit(None).cast(slots[k]).alias(k)
-                for k in slots]
-        parts.append(F.struct(F.lit(n).alias("column"), F.col(n).isNotNull().alias("present"), *vals))
-    unpivot = facts.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
-    distinct_values = (unpivot.where("present")
-                       .groupBy("column", *slots).agg(F.lit(1).alias("one"))
-                       .groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values")))
+    # Distinct non-NULL values per column: one branch per column, each reading only that
+    # column from Parquet and shuffling only its distinct values (NaN groups as one value).
+    branches = [facts.where(F.col(n).isNotNull()).groupBy(n).agg(F.lit(1).alias("one"))
+                .agg(F.count(F.lit(1)).alias("distinct_values")).select(F.lit(n).alias("column"), "distinct_values")
+                for n in FACT_COLUMNS]
+    distinct_values = branches[0]
+    for b in branches[1:]:
+        distinct_values = distinct_values.unionByName(b)
     out = stats.join(distinct_values, "column", "left")
     return out.select(
         "column",
