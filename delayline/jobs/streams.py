@@ -18,6 +18,9 @@ def drain_to_table(spark: SparkSession, name: str, aggregate: DataFrame, mode: s
     ws = new_workspace(spark, name)
     query = agg.write_state(aggregate, f"{ws}/state", f"{ws}/checkpoint", mode=mode)
     run_to_completion(query)
+    if mode == "complete":
+        state = agg.read_state(spark, f"{ws}/state")
+        return state if state is not None else spark.createDataFrame([], aggregate.schema)
     try:
         out = spark.read.parquet(f"{ws}/state")
         out.schema

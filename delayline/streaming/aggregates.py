@@ -87,15 +87,59 @@ def hourly_counts_watermarked(parsed: DataFrame, delay_threshold: str = "2 hours
                  F.count(value_or_null("delay")).alias("delay_n")))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete result versions under ``path`` (folders with a _SUCCESS marker)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete result written by :func:`write_state`, or None before the first trigger."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+
+
 def write_state(aggregate: DataFrame, path: str, checkpoint: str, mode: str = "complete",
                 available_now: bool = True) -> StreamingQuery:
-    """Keep ``path`` equal to the aggregate: replaced each trigger (complete) or appended (append)."""
+    """Keep ``path`` holding the aggregate.
+
+    Complete mode writes each trigger's full result to a new ``version=<batch id>``
+    folder; a reader takes the newest folder whose write committed, so a failure
+    mid-write never exposes a partial result, and a replayed batch rewrites its
+    own version.  Versions this query replaced during the same run are removed.
+    Append mode adds each trigger's closed rows to ``path``.
+    """
+    spark = aggregate.sparkSession
+    written: list[int] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if mode == "complete":
-            batch.write.mode("overwrite").parquet(path)
-        else:
+        if mode != "complete":
             batch.write.mode("append").parquet(path)
+            return
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={batch_id}")
+        fs, _ = _fs(spark, path)
+        for old in [v for v in written if v < batch_id]:
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version={old}"), True)
+            written.remove(old)
+        if batch_id not in written:
+            written.append(batch_id)
 
     writer = aggregate.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:

@@ -132,3 +132,17 @@ def test_watermarked_hours_are_emitted_once(spark, odd_dir):
             full[d["timestamp"] - d["timestamp"] % HOUR] += 1
     for r in rows:
         assert 0 < r["messages"] <= full[r["h"]]
+
+
+def test_complete_results_are_versioned_and_survive_a_restart(spark, odd_dir):
+    topic = _topic(spark, odd_dir)
+    ws = new_workspace(spark, "t-versions")
+    for _ in range(2):
+        parsed = agg.parsed_stream(spark, topic, max_per_trigger=1)
+        q = agg.write_state(agg.running_incident_totals(parsed), f"{ws}/state", f"{ws}/checkpoint")
+        q.awaitTermination(600)
+    versions = agg.committed_versions(spark, f"{ws}/state")
+    assert versions and len(versions) <= 2
+    final = {r["incident"]: r["messages"] for r in agg.read_state(spark, f"{ws}/state").collect()}
+    want = collections.Counter(d["incident"] for d in _messages(odd_dir))
+    assert final == dict(want)
