@@ -26,6 +26,24 @@ SCALE_DEFAULTS = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes).  Shuffle
+# partitions start high and AQE coalesces them to ~256 MiB each, so the same job fits
+# both a small day and a full history; skewed join partitions are split at runtime;
+# scans cut files into 256 MiB splits.  Broadcasts stay under the default 10 MiB
+# threshold and AQE decides them from measured sizes.
+CLUSTER_SETTINGS = {
+    **SCALE_DEFAULTS,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "delayline", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the defaults the jobs are tuned for (AQE, skew joins, UTC)."""

@@ -146,3 +146,18 @@ def test_complete_results_are_versioned_and_survive_a_restart(spark, odd_dir):
     final = {r["incident"]: r["messages"] for r in agg.read_state(spark, f"{ws}/state").collect()}
     want = collections.Counter(d["incident"] for d in _messages(odd_dir))
     assert final == dict(want)
+
+
+def test_cluster_state_store_setting_works(spark, odd_dir):
+    from delayline.session import CLUSTER_SETTINGS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        out = drain_to_table(spark, "t-rocksdb", agg.running_incident_totals(
+            agg.parsed_stream(spark, _topic(spark, odd_dir), max_per_trigger=2)))
+        want = collections.Counter(d["incident"] for d in _messages(odd_dir))
+        assert {r["incident"]: r["messages"] for r in out.collect()} == dict(want)
+    finally:
+        spark.conf.set(key, before)
