@@ -160,4 +160,10 @@ def test_column_profile(spark, odd_dir):
             assert got[c]["max_chars"] == max(len(v) for v in vals)
         else:
             assert got[c]["max_chars"] is None
+        numbers = [v for v in vals if isinstance(v, (int, float)) and not isinstance(v, bool)
+                   and not (isinstance(v, float) and math.isnan(v))]
+        if c in ("direction", "incident", "timestamp") or not numbers:
+            assert got[c]["min_value"] is None and got[c]["max_value"] is None
+        else:
+            assert got[c]["min_value"] == min(numbers) and got[c]["max_value"] == max(numbers)
         del s

@@ -156,3 +156,22 @@ def test_replay_range_bounds(spark, odd_dir):
     assert out.where((F.col("offset") < 100) | (F.col("offset") >= 200)).count() == 0
     msgs = read_messages(spark, odd_dir)
     assert out.count() == msgs.where((F.col("offset") >= 100) & (F.col("offset") < 200)).count()
+
+
+def test_topic_vs_landed_hourly_counts(spark, odd_dir):
+    hour = 3_600_000_000
+    msgs = collections.Counter()
+    for m in pq.read_table(f"{odd_dir}/feed_messages.parquet", columns=["value"]).to_pylist():
+        t = brute.decode(m["value"])["timestamp"]
+        if t is not None:
+            msgs[t - t % hour] += 1
+    landed = collections.Counter()
+    served = spark.read.parquet(f"{odd_dir}/served_rows.parquet").select(F.unix_micros("timestamp").alias("t"))
+    for r in served.collect():
+        if r["t"] is not None:
+            landed[r["t"] - r["t"] % hour] += 1
+    out = audits.topic_vs_landed_hourly_counts(spark, odd_dir).select(
+        F.unix_micros("hour").alias("h"), "messages", "landed", "difference").collect()
+    got = {r["h"]: (r["messages"], r["landed"], r["difference"]) for r in out}
+    hours = set(msgs) | set(landed)
+    assert got == {h: (msgs[h], landed[h], msgs[h] - landed[h]) for h in hours}
