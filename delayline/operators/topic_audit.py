@@ -33,33 +33,29 @@ FROM feed_messages GROUP BY topic, "partition"
 """
 
 
-def topic_offset_gaps(messages: DataFrame) -> DataFrame:
+def topic_offset_gaps(messages: DataFrame, chunk_offsets: int = 1_000_000) -> DataFrame:
     """Every maximal run of missing offsets between a partition's first and last offset.
 
-    A gap starts after a present offset whose successor is absent and ends at a
-    present offset whose predecessor is absent; both are found with anti joins on
-    the position.  The k-th start of a partition pairs with its k-th end, ranked
-    over the (few) gap boundaries only.
+    A gap ends at a present offset whose predecessor among present offsets is more
+    than one below it.  Predecessors come from a window over chunks of
+    ``chunk_offsets`` consecutive offsets of one topic partition; the first offset
+    of a chunk takes the previous non-empty chunk's largest offset, found by a window
+    over one summary row per chunk.  No task holds more than one chunk, however large
+    a partition is.
     """
-    pos = messages.select("topic", "partition", "offset").distinct()
-    bounds = pos.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    succ = pos.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    pred = pos.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    # One row per topic partition: a size bounded by the topic's partition count.
-    bounds = F.broadcast(bounds)
-    starts = (pos.join(succ, ["topic", "partition", "offset"], "left_anti")
-              .join(bounds, ["topic", "partition"]).where(F.col("offset") < F.col("hi"))
-              .select("topic", "partition", (F.col("offset") + 1).alias("gap_start")))
-    ends = (pos.join(pred, ["topic", "partition", "offset"], "left_anti")
-            .join(bounds, ["topic", "partition"]).where(F.col("offset") > F.col("lo"))
-            .select("topic", "partition", F.col("offset").alias("gap_end")))
-    ws = Window.partitionBy("topic", "partition").orderBy("gap_start")
-    we = Window.partitionBy("topic", "partition").orderBy("gap_end")
-    starts = starts.withColumn("k", F.row_number().over(ws))
-    ends = ends.withColumn("k", F.row_number().over(we))
-    return (starts.join(ends, ["topic", "partition", "k"])
-            .select("topic", "partition", "gap_start", "gap_end",
-                    (F.col("gap_end") - F.col("gap_start")).alias("missing")))
+    key = ["topic", "partition"]
+    pos = (messages.select(*key, "offset").distinct()
+           .withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")))
+    w_in = Window.partitionBy(*key, "chunk").orderBy("offset")
+    local = pos.withColumn("prev", F.lag("offset").over(w_in))
+    chunks = pos.groupBy(*key, "chunk").agg(F.max("offset").alias("last"))
+    w_chunks = Window.partitionBy(*key).orderBy("chunk")
+    carry = chunks.select(*key, "chunk", F.lag("last").over(w_chunks).alias("carry"))
+    prev = F.coalesce(F.col("prev"), F.col("carry"))
+    return (local.join(carry, [*key, "chunk"])
+            .where(prev.isNotNull() & (F.col("offset") - prev > 1))
+            .select(*key, (prev + 1).alias("gap_start"), F.col("offset").alias("gap_end"),
+                    (F.col("offset") - prev - 1).alias("missing")))
 
 
 TOPIC_OFFSET_GAPS_SQL = """

@@ -79,3 +79,12 @@ def test_chunked_vehicle_windows_match_sql(spark, odd_dir):
     for chunk in [3_600_000_000, 600_000_000, 86_400_000_000]:
         assert_matches_sql(vehicles.vehicle_rolling_delay(f, window_days=7, chunk_us=chunk), odd_dir,
                            vehicles.VEHICLE_ROLLING_DELAY_SQL)
+
+
+def test_chunked_offset_gaps_match_sql(spark, odd_dir):
+    from delayline.sources.tables import read_messages
+
+    for chunk in [1_000_000, 7, 50]:
+        assert_matches_sql(topic_audit.topic_offset_gaps(read_messages(spark, odd_dir), chunk_offsets=chunk),
+                           odd_dir, topic_audit.TOPIC_OFFSET_GAPS_SQL)
+
