@@ -143,3 +143,32 @@ class FileTopic:
                              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")))
         published.write.mode("append").parquet(self.path)
         return published.drop("timestamp")
+
+
+def replay_topic(spark: SparkSession, topic: FileTopic | KafkaTopic, start: int | dict | None = None,
+                 end: int | dict | None = None) -> DataFrame:
+    """Raw messages of ``topic`` with ``start <= offset < end``, read in batch.
+
+    ``start`` and ``end`` are one offset for every partition or a map from
+    partition to offset; ``None`` means the earliest retained offset or the end.
+    A Kafka topic gets per-partition maps as offset bounds; every bound is also
+    applied as a predicate, which the Parquet form pushes into the scan.
+    """
+    if isinstance(topic, KafkaTopic):
+        df = topic.read(spark, starting=start if isinstance(start, dict) else "earliest",
+                        ending=end if isinstance(end, dict) else "latest")
+    else:
+        df = topic.read(spark)
+
+    def bound(b, op):
+        if b is None:
+            return F.lit(True)
+        if isinstance(b, dict):
+            cond = F.lit(True)
+            for p, o in b.items():
+                cond = cond & ((F.col("partition") != F.lit(int(p))) | op(F.col("offset"), F.lit(int(o))))
+            return cond
+        return op(F.col("offset"), F.lit(int(b)))
+
+    return df.where(bound(start, lambda a, b: a >= b) & bound(end, lambda a, b: a < b))
+

@@ -167,3 +167,14 @@ def test_end_to_end_lands_every_fact_row(spark, odd_dir):
         assert _multiset(landed, FACT_COLUMNS) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_replay_topic_bounds(spark, odd_dir):
+    from delayline.sources.topic import replay_topic
+
+    topic, _ = _split_topic(spark, odd_dir)
+    all_msgs = topic.read(spark).select("partition", "offset").collect()
+    got = replay_topic(spark, topic, start={0: 50, 1: 10}, end=120).select("partition", "offset").collect()
+    want = {(r["partition"], r["offset"]) for r in all_msgs
+            if r["offset"] < 120 and r["offset"] >= {0: 50, 1: 10}.get(r["partition"], -1)}
+    assert {(r["partition"], r["offset"]) for r in got} == want
