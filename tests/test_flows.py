@@ -178,3 +178,12 @@ def test_replay_topic_bounds(spark, odd_dir):
     want = {(r["partition"], r["offset"]) for r in all_msgs
             if r["offset"] < 120 and r["offset"] >= {0: 50, 1: 10}.get(r["partition"], -1)}
     assert {(r["partition"], r["offset"]) for r in got} == want
+
+
+def test_kafka_offset_bounds_use_the_connector_json_form():
+    import json
+
+    from delayline.sources.topic import _offsets_option
+
+    assert _offsets_option("t", "earliest") == "earliest"
+    assert json.loads(_offsets_option("ingestion_data", {0: 5, 3: 17})) == {"ingestion_data": {"0": 5, "3": 17}}
