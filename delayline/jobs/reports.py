@@ -216,5 +216,8 @@ def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severe_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out fact rows scored by a model of delay >= 30 minutes."""
-    return analytics.severe_delay_classifier(read_facts(spark, data_dir))
+    """Held-out fact rows scored by a model of delay >= 30 minutes; the model is saved in a new workspace."""
+    from delayline.session import new_workspace
+
+    model_path = f"{new_workspace(spark, 'severe-delay-model')}/model"
+    return analytics.severe_delay_classifier(read_facts(spark, data_dir), model_path=model_path)

@@ -221,25 +221,20 @@ def severe_delay_features(facts: DataFrame, threshold: float = 30.0) -> DataFram
     )
 
 
-def severe_delay_classifier(facts: DataFrame, threshold: float = 30.0, seed: int = 11,
-                            holdout: float = 0.2) -> DataFrame:
-    """Train a logistic model for delay >= ``threshold`` minutes and score held-out rows.
+def holdout_split(data: DataFrame, holdout: float = 0.2, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+    """(train, test) split by a hash of each row's content, independent of partitioning."""
+    bucket = F.pmod(F.xxhash64(*data.columns, F.lit(seed)), F.lit(1000))
+    cut = int(holdout * 1000)
+    return data.where(bucket >= cut), data.where(bucket < cut)
 
-    Rows are split by a hash of their content, so the split does not depend on
-    partitioning.  Returns the held-out rows with the true label, the predicted
-    probability and class.
-    """
+
+def fit_severe_delay_model(features: DataFrame):
+    """Fit the severe-delay model on rows from :func:`severe_delay_features`; returns a PipelineModel."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    data = severe_delay_features(facts, threshold)
-    bucket = F.pmod(F.xxhash64(*data.columns, F.lit(seed)), F.lit(1000))
-    data = data.withColumn("__b", bucket)
-    train = data.where(F.col("__b") >= int(holdout * 1000))
-    test = data.where(F.col("__b") < int(holdout * 1000))
-    numeric = [c for c in data.columns if c in WEATHER_COLUMNS or c.endswith("_missing")] + ["hour"]
+    numeric = [c for c in features.columns if c in WEATHER_COLUMNS or c.endswith("_missing")] + ["hour"]
     stages = [
         StringIndexer(inputCols=["incident_key", "direction_key"], outputCols=["inc_i", "dir_i"],
                       handleInvalid="keep"),
@@ -247,12 +242,34 @@ def severe_delay_classifier(facts: DataFrame, threshold: float = 30.0, seed: int
         VectorAssembler(inputCols=numeric + ["inc_v", "dir_v"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
     ]
-    train = train.persist()
-    model = Pipeline(stages=stages).fit(train)
-    train.unpersist()
-    scored = model.transform(test)
-    return scored.select("incident", "direction", "vehicle", "timestamp", "delay",
-                         *WEATHER_COLUMNS,
-                         (F.col("label") == 1.0).alias("severe"),
-                         vector_to_array("probability")[1].alias("p_severe"),
-                         (F.col("prediction") == 1.0).alias("predicted_severe"))
+    train = features.persist()
+    try:
+        return Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
+
+
+def score_severe_delay(model, features: DataFrame) -> DataFrame:
+    """Score rows from :func:`severe_delay_features`: true label, probability and predicted class."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(features).select(
+        "incident", "direction", "vehicle", "timestamp", "delay", *WEATHER_COLUMNS,
+        (F.col("label") == 1.0).alias("severe"),
+        vector_to_array("probability")[1].alias("p_severe"),
+        (F.col("prediction") == 1.0).alias("predicted_severe"))
+
+
+def severe_delay_classifier(facts: DataFrame, threshold: float = 30.0, seed: int = 11,
+                            holdout: float = 0.2, model_path: str | None = None) -> DataFrame:
+    """Train a logistic model for delay >= ``threshold`` minutes and score held-out rows.
+
+    Returns the held-out rows with the true label, the predicted probability and
+    class.  With ``model_path`` the fitted model is also saved there, so new rows
+    can be scored later with ``PipelineModel.load`` and :func:`score_severe_delay`.
+    """
+    train, test = holdout_split(severe_delay_features(facts, threshold), holdout, seed)
+    model = fit_severe_delay_model(train)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return score_severe_delay(model, test)

@@ -167,3 +167,20 @@ def test_column_profile(spark, odd_dir):
         else:
             assert got[c]["min_value"] == min(numbers) and got[c]["max_value"] == max(numbers)
         del s
+
+
+def test_saved_classifier_scores_new_rows(spark, odd_dir):
+    from pyspark.ml import PipelineModel
+
+    from delayline.operators import analytics
+    from delayline.session import new_workspace
+    from delayline.sources.tables import read_facts
+
+    path = f"{new_workspace(spark, 'model-test')}/model"
+    held_out = analytics.severe_delay_classifier(read_facts(spark, odd_dir), model_path=path)
+    model = PipelineModel.load(path)
+    fresh = analytics.severe_delay_features(read_facts(spark, odd_dir).limit(50))
+    scored = analytics.score_severe_delay(model, fresh).collect()
+    assert len(scored) == fresh.count() and all(0.0 <= r["p_severe"] <= 1.0 for r in scored)
+    assert held_out.count() > 0
+
