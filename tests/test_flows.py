@@ -187,3 +187,24 @@ def test_kafka_offset_bounds_use_the_connector_json_form():
 
     assert _offsets_option("t", "earliest") == "earliest"
     assert json.loads(_offsets_option("ingestion_data", {0: 5, 3: 17})) == {"ingestion_data": {"0": 5, "3": 17}}
+
+
+def test_plain_ingest_is_at_least_once_when_a_batch_fails_after_writing(spark, odd_dir):
+    topic, ws = _split_topic(spark, odd_dir)
+    table = ParquetTable(f"{ws}/served")
+    typed = decode_messages(ingest.subscribe_topic(spark, topic, max_per_trigger=1))
+    attempts = collections.Counter()
+
+    def sink(batch, batch_id):
+        table.append(batch)
+        attempts[batch_id] += 1
+        if batch_id == 1 and attempts[batch_id] == 1:
+            raise RuntimeError("failure injected after writing batch 1")
+
+    table.ensure(spark, ingest.FACT_SCHEMA)
+    with pytest.raises(Exception):
+        ingest.run_to_completion(ingest.write_microbatches(typed, sink, f"{ws}/checkpoint"))
+    ingest.run_to_completion(ingest.write_microbatches(typed, sink, f"{ws}/checkpoint"))
+    landed = table.read(spark).count()
+    total = read_messages(spark, odd_dir).count()
+    assert total < landed < 2 * total  # batch 1 landed twice, nothing else
