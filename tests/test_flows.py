@@ -208,3 +208,33 @@ def test_plain_ingest_is_at_least_once_when_a_batch_fails_after_writing(spark, o
     landed = table.read(spark).count()
     total = read_messages(spark, odd_dir).count()
     assert total < landed < 2 * total  # batch 1 landed twice, nothing else
+
+
+def test_exactly_once_when_the_ledger_write_fails(spark, odd_dir):
+    topic, ws = _split_topic(spark, odd_dir)
+    table = ParquetTable(f"{ws}/served")
+
+    class FlakyLedger:
+        """A ledger whose first write for batch 2 fails after the rows were written."""
+
+        def __init__(self, inner):
+            self.inner, self.failed = inner, False
+
+        def has_batch(self, s, key):
+            return self.inner.has_batch(s, key)
+
+        def write_batch(self, df, key):
+            if key.endswith("-000000000002") and not self.failed:
+                self.failed = True
+                raise RuntimeError("ledger write failed")
+            self.inner.write_batch(df, key)
+
+    ledger = FlakyLedger(ParquetTable(f"{ws}/ledger"))
+    with pytest.raises(Exception):
+        ingest.run_to_completion(ingest.ingest_exactly_once(spark, topic, table, ledger, f"{ws}/checkpoint",
+                                                            max_per_trigger=1))
+    ingest.run_to_completion(ingest.ingest_exactly_once(spark, topic, table, ledger, f"{ws}/checkpoint",
+                                                        max_per_trigger=1))
+    msgs = read_messages(spark, odd_dir)
+    out = table.read(spark)
+    assert out.count() == msgs.count() == out.select(*POSITION_COLUMNS).distinct().count()
