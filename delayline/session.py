@@ -44,10 +44,15 @@ CLUSTER_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "delayline", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "delayline", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the defaults the jobs are tuned for (AQE, skew joins, UTC)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the defaults the jobs are tuned for (AQE, skew joins, UTC).
+
+    ``master=None`` keeps the launcher's master (for example from spark-submit).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(SCALE_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
