@@ -72,7 +72,11 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming hourly counts closed behind a two-hour watermark; each hour emitted once."""
+    """Streaming hourly counts closed behind a two-hour watermark; each hour emitted once.
+
+    Messages more than two hours behind the latest event time seen are dropped, and
+    hours still open when the topic is drained are not emitted yet.
+    """
     parsed = agg.parsed_stream(spark, message_log_topic(data_dir), max_per_trigger=1)
     out = drain_to_table(spark, "watermarked", agg.hourly_counts_watermarked(parsed), mode="append")
     return out.select(F.col("w.start").alias("hour"), "messages",
