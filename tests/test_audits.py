@@ -130,9 +130,12 @@ def test_payload_key_census(spark, odd_dir):
 
 def test_key_census_counts_duplicate_keys_once(spark):
     # Payloads made up for the test.
-    msgs = spark.createDataFrame([(b'{"a":1,"a":2,"delay":NaN}',), (b'[1]',), (b'{}',), (None,)], "value binary")
+    msgs = spark.createDataFrame([(b'{"a":1,"a":2,"delay":NaN}',), (b'[1]',), (b'{}',), (None,),
+                                  (b'{"b":1} trailing',), (b'{"b":1}{"c":2}',), (b"{'b':1}",),
+                                  (b'{"b":1},{"c":2}',), (b' {"e":{"x":1}} ',), (b'null',), (b'{"f":NaN} x',)],
+                                 "value binary")
     got = {r["key_name"]: r["messages"] for r in key_census(msgs).collect()}
-    assert got == {"a": 1, "delay": 1}
+    assert got == {"a": 1, "delay": 1, "e": 1}
 
 
 def test_fact_late_rows_matches_sequential_scan(spark, odd_dir):
