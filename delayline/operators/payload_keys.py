@@ -1,8 +1,8 @@
 """Top-level keys of JSON payloads.
 
 A payload counts when it is exactly one JSON object.  Spark checks that by parsing
-the text wrapped in brackets as an array (trailing text after an object then fails
-to parse) and reads the keys with ``json_object_keys``.  That function rejects bare
+the text wrapped in brackets as an array of one element (trailing text after an
+object then fails to parse) and reads the keys with ``json_object_keys``.  That function rejects bare
 ``NaN``, which one of the topic's encoders writes for a missing number, so only the
 objects it cannot read go to Python's JSON parser in an Arrow-batched UDF (a
 per-value helper); counting and grouping stay in Spark.
@@ -48,17 +48,18 @@ def object_keys(texts: pd.Series) -> pd.Series:
 
 
 STRICT_JSON = {"allowSingleQuotes": "false"}
+_ANY_ELEMENTS = T.ArrayType(T.StructType([]))  # parse and discard: only the element count matters
 
 
 def key_census(messages: DataFrame) -> DataFrame:
     """Messages per top-level key (each message once per key) and whether the key is a fact field."""
     text = payload_text(F.col("value"))
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
-    one_object = F.coalesce((F.size(wrapped) == 1) & F.ltrim(wrapped[0]).startswith("{"), F.lit(False))
-    objects = messages.select(text.alias("text")).where(one_object).select(
-        "text", F.array_distinct(F.json_object_keys("text")).alias("keys"))
-    by_spark = objects.where(F.col("keys").isNotNull()).select("keys")
-    by_python = objects.where(F.col("keys").isNull()).select(object_keys("text").alias("keys"))
-    keys = by_spark.unionByName(by_python).select(F.explode("keys").alias("key_name"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ANY_ELEMENTS, STRICT_JSON)
+    one_object = F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
+    checked = messages.select(text.alias("text"), one_object.alias("one")).select(
+        "text", "one", F.when(F.col("one"), F.array_distinct(F.json_object_keys("text"))).alias("spark_keys"))
+    # Python sees text only where Spark could not list the keys of a valid object; NULL elsewhere.
+    fallback = object_keys(F.when(F.col("one") & F.col("spark_keys").isNull(), F.col("text")))
+    keys = checked.select(F.explode(F.coalesce("spark_keys", fallback)).alias("key_name"))
     return (keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"))
             .withColumn("in_schema", F.col("key_name").isin(FACT_COLUMNS)))
