@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.functions.codec import payload_text
+from delayline.functions.codec import payload_text, to_epoch_seconds
+from delayline.operators import codec_checks
 from delayline.plans import ingest, publish
 from delayline.schema import FACT_SCHEMA
 from delayline.session import new_workspace
@@ -27,8 +28,6 @@ def message_log_topic(data_dir: str) -> FileTopic:
 
 def fact_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows with time replaced by integer epoch seconds, as the publisher sends it."""
-    from delayline.functions.codec import to_epoch_seconds
-
     return to_epoch_seconds(read_facts(spark, data_dir), "timestamp")
 
 
@@ -39,9 +38,7 @@ def encode_fact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that do not come back unchanged after encoding and decoding."""
-    from delayline.operators.codec_checks import round_trip_mismatches as check
-
-    return check(read_facts(spark, data_dir))
+    return codec_checks.round_trip_mismatches(read_facts(spark, data_dir))
 
 
 def publish_facts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
