@@ -7,6 +7,8 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from delayline.functions.timefn import ntz_seconds
 from delayline.operators.codec_checks import round_trip_mismatches
 from delayline.schema import FACT_FILE_SCHEMA
@@ -48,3 +50,34 @@ def test_epoch_seconds_match_exact_arithmetic(spark, stamps):
 def test_truncation_direction(spark):
     df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 58, 500000),)], "t timestamp_ntz")
     assert df.select(ntz_seconds("t")).first()[0] == -1
+
+
+@SLOW
+@given(st.lists(st.one_of(st.none(), st.integers(-1000, 1000)), min_size=1, max_size=120),
+       st.integers(min_value=1, max_value=25))
+def test_chunked_prefix_max_matches_a_sequential_scan(spark, values, chunk):
+    from delayline.functions.ordered import prefix_max_before
+
+    df = spark.createDataFrame(list(enumerate(values)), "pos long, v int")
+    got = {r["pos"]: r["m"] for r in prefix_max_before(df, "pos", "v", "m", chunk_rows=chunk).collect()}
+    best, want = None, {}
+    for i, v in enumerate(values):
+        want[i] = best
+        if v is not None and (best is None or v > best):
+            best = v
+    assert got == want
+
+
+@SLOW
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 9)), min_size=1, max_size=120),
+       st.integers(min_value=1, max_value=25))
+def test_chunked_next_match_matches_a_sequential_scan(spark, rows, chunk):
+    from delayline.functions.ordered import next_match_value
+
+    df = spark.createDataFrame([(i, m, v) for i, (m, v) in enumerate(rows)], "pos long, m boolean, v int")
+    got = {r["pos"]: r["n"] for r in next_match_value(df, "pos", F.col("m"), F.col("v"), "n",
+                                                      chunk_rows=chunk).collect()}
+    want = {}
+    for i in range(len(rows)):
+        want[i] = next((v for m, v in rows[i + 1:] if m), None)
+    assert got == want
