@@ -1,4 +1,5 @@
-"""Property tests: random rows survive the wire format; epoch seconds match exact arithmetic."""
+"""Property tests: random rows survive the wire format, epoch seconds match exact
+arithmetic, and the chunked ordered scans match a sequential scan for any chunk size."""
 
 from __future__ import annotations
 
@@ -6,9 +7,9 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
+from delayline.functions.ordered import next_match_value, prefix_max_before
 from delayline.functions.timefn import ntz_seconds
 from delayline.operators.codec_checks import round_trip_mismatches
 from delayline.schema import FACT_FILE_SCHEMA
@@ -56,8 +57,6 @@ def test_truncation_direction(spark):
 @given(st.lists(st.one_of(st.none(), st.integers(-1000, 1000)), min_size=1, max_size=120),
        st.integers(min_value=1, max_value=25))
 def test_chunked_prefix_max_matches_a_sequential_scan(spark, values, chunk):
-    from delayline.functions.ordered import prefix_max_before
-
     df = spark.createDataFrame(list(enumerate(values)), "pos long, v int")
     got = {r["pos"]: r["m"] for r in prefix_max_before(df, "pos", "v", "m", chunk_rows=chunk).collect()}
     best, want = None, {}
@@ -72,8 +71,6 @@ def test_chunked_prefix_max_matches_a_sequential_scan(spark, values, chunk):
 @given(st.lists(st.tuples(st.booleans(), st.integers(0, 9)), min_size=1, max_size=120),
        st.integers(min_value=1, max_value=25))
 def test_chunked_next_match_matches_a_sequential_scan(spark, rows, chunk):
-    from delayline.functions.ordered import next_match_value
-
     df = spark.createDataFrame([(i, m, v) for i, (m, v) in enumerate(rows)], "pos long, m boolean, v int")
     got = {r["pos"]: r["n"] for r in next_match_value(df, "pos", F.col("m"), F.col("v"), "n",
                                                       chunk_rows=chunk).collect()}
