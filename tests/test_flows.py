@@ -240,3 +240,18 @@ def test_exactly_once_when_the_ledger_write_fails(spark, odd_dir):
     msgs = read_messages(spark, odd_dir)
     out = table.read(spark)
     assert out.count() == msgs.count() == out.select(*POSITION_COLUMNS).distinct().count()
+
+
+def test_time_slices_cover_the_range_once():
+    import datetime as dt
+
+    from delayline.sources.serving import time_slice_predicates, time_slices
+
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
+    slices = time_slices(start, end, 5)
+    assert slices[0][0] == start and slices[-1][1] == end and len(slices) == 5
+    assert all(a[1] == b[0] for a, b in zip(slices, slices[1:]))
+    preds = time_slice_predicates("timestamp", start, end, 2)
+    assert preds[0] == ("\"timestamp\" >= TIMESTAMP WITH TIME ZONE '2024-03-01 00:00:00.000000+00:00' AND "
+                        "\"timestamp\" < TIMESTAMP WITH TIME ZONE '2024-03-04 12:00:00.000000+00:00'")
