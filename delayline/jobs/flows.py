@@ -45,7 +45,8 @@ def publish_facts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every fact row to a new topic and report delivery; returns the published messages."""
     ws = new_workspace(spark, "publish")
     topic = FileTopic(f"{ws}/topic", TOPIC_NAME)
-    publish.publish_with_report(read_facts(spark, data_dir), topic, ws)
+    # A Parquet scan recomputes to the same rows per task, so no staging copy is needed.
+    publish.publish_with_report(read_facts(spark, data_dir), topic, ws, stable_input=True)
     return topic.read(spark).select("topic", "partition", "offset", "key",
                                     payload_text(F.col("value")).alias("payload"))
 
@@ -96,11 +97,15 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(spark, ingest.QUARANTINE_SCHEMA)
 
 
-def publish_and_ingest(spark: SparkSession, facts: DataFrame) -> DataFrame:
-    """Fact rows to a new topic, then streamed into a new serving table; returns the landed rows."""
+def publish_and_ingest(spark: SparkSession, facts: DataFrame, stable_input: bool = False) -> DataFrame:
+    """Fact rows to a new topic, then streamed into a new serving table; returns the landed rows.
+
+    ``stable_input`` states that ``facts`` recomputes to the same rows per task (a
+    Parquet scan), which lets the publisher skip its staging copy.
+    """
     ws = new_workspace(spark, "end-to-end")
     topic = FileTopic(f"{ws}/topic", TOPIC_NAME)
-    publish.publish_with_report(facts, topic, ws)
+    publish.publish_with_report(facts, topic, ws, stable_input=stable_input)
     table = ParquetTable(f"{ws}/served")
     query = ingest.ingest_topic(spark, topic, table, f"{ws}/checkpoint")
     ingest.run_to_completion(query)
@@ -109,4 +114,4 @@ def publish_and_ingest(spark: SparkSession, facts: DataFrame) -> DataFrame:
 
 def publish_and_ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run fact file to topic to typed stream to serving table and return the landed rows."""
-    return publish_and_ingest(spark, read_facts(spark, data_dir))
+    return publish_and_ingest(spark, read_facts(spark, data_dir), stable_input=True)

@@ -44,7 +44,7 @@ def split_undeliverable(facts: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def publish_topic(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: str,
-                  observation: Observation | None = None) -> DataFrame | None:
+                  observation: Observation | None = None, stable_input: bool = False) -> DataFrame | None:
     """Append every fact row to ``topic``; for a file topic, returns the published envelope rows.
 
     With ``observation``, the write also records ``messages`` and ``bytes`` sent as
@@ -57,10 +57,11 @@ def publish_topic(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: st
     if isinstance(topic, KafkaTopic):
         topic.append(messages)
         return None
-    return topic.append(messages, staging_dir=workspace)
+    return topic.append(messages, staging_dir=workspace, stable_input=stable_input)
 
 
-def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: str) -> DataFrame | None:
+def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: str,
+                        stable_input: bool = False) -> DataFrame | None:
     """Publish, then write a delivery report to ``<workspace>/delivery_report``.
 
     For a file topic the report has one row per partition (messages and offset
@@ -70,7 +71,7 @@ def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspa
     """
     spark = facts.sparkSession
     observed = Observation("publish")
-    published = publish_topic(facts, topic, workspace, observed)
+    published = publish_topic(facts, topic, workspace, observed, stable_input)
     sent = observed.get
     if published is None:
         report = spark.createDataFrame([(topic.name, int(sent["messages"]), int(sent["bytes"]))],
@@ -86,13 +87,20 @@ def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspa
 
 def publish_routed(facts: DataFrame, max_bytes: int, topic: FileTopic | KafkaTopic, rejects: ParquetTable,
                    workspace: str) -> DataFrame:
-    """Route rows by payload size: publish the deliverable ones, write rejects with their reason."""
-    routed = split_undeliverable(facts, max_bytes)
+    """Route rows by payload size: publish the deliverable ones, write rejects with their reason.
+
+    Rows are encoded once into a routed table in ``workspace``; the topic, the
+    rejects table and the returned DataFrame all read that table.
+    """
+    spark = facts.sparkSession
+    path = f"{workspace.rstrip('/')}/routed"
+    split_undeliverable(facts, max_bytes).write.mode("overwrite").parquet(path)
+    routed = spark.read.parquet(path)
     deliverable = routed.where(F.col("route") == "topic")
     messages = deliverable.select(F.lit(None).cast("binary").alias("key"), encode_value("payload").alias("value"))
     if isinstance(topic, KafkaTopic):
         topic.append(messages)
     else:
-        topic.append(messages, staging_dir=workspace)
+        topic.append(messages, staging_dir=workspace, stable_input=True)
     rejects.append(routed.where(F.col("route") == "rejected"))
     return routed

@@ -111,21 +111,25 @@ class FileTopic:
         return current.where(F.col("topic") == self.name).groupBy("partition").agg(
             (F.max("offset") + 1).alias("next_offset"))
 
-    def append(self, messages: DataFrame, staging_dir: str) -> DataFrame:
+    def append(self, messages: DataFrame, staging_dir: str, stable_input: bool = False) -> DataFrame:
         """Publish ``key``/``value`` rows; returns the published envelope rows (lazily re-read).
 
-        Rows are staged once with their task and position, which fixes their order
-        under retries.  Each task's rows go to partition ``task % partitions``;
-        offsets continue from each partition's end, counted from a table with one
-        row per task.
+        Each task's rows go to partition ``task % partitions``; offsets continue
+        from each partition's end, counted from a table with one row per task.
+        The rows are staged once with their task and position, which fixes them
+        under retries.  ``stable_input=True`` skips the staging copy for inputs
+        that recompute to the same rows per task (a Parquet scan and projections
+        of it): a counting pass then gives the per-task counts.
         """
         spark = messages.sparkSession
-        stage = f"{staging_dir.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-        (messages.select("key", "value",
-                         F.spark_partition_id().alias("__task"),
-                         F.monotonically_increasing_id().alias("__id"))
-         .write.parquet(stage))
-        staged = spark.read.parquet(stage)
+        tagged = messages.select("key", "value", F.spark_partition_id().alias("__task"),
+                                 F.monotonically_increasing_id().alias("__id"))
+        if stable_input:
+            staged = tagged
+        else:
+            stage = f"{staging_dir.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+            tagged.write.parquet(stage)
+            staged = spark.read.parquet(stage)
         # Position inside the task: the id's low 33 bits.
         staged = staged.withColumn("__pos", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)))
         staged = staged.withColumn("partition", F.pmod(F.col("__task"), F.lit(self.partitions)).cast("int"))
@@ -136,7 +140,8 @@ class FileTopic:
         starts = (starts.join(ends, "partition", "left")
                   .select("partition", "__task",
                           (F.coalesce("next_offset", F.lit(0)) + F.col("__before")).alias("__base")))
-        # One row per task: a proven small side.
+        # One row per task: a proven small side.  A broadcast join keeps the big side's
+        # task layout, so positions computed above stay valid.
         published = (staged.join(F.broadcast(starts), ["partition", "__task"])
                      .select("key", "value", F.lit(self.name).alias("topic"), "partition",
                              (F.col("__base") + F.col("__pos")).cast("long").alias("offset"),

@@ -255,3 +255,19 @@ def test_time_slices_cover_the_range_once():
     preds = time_slice_predicates("timestamp", start, end, 2)
     assert preds[0] == ("\"timestamp\" >= TIMESTAMP WITH TIME ZONE '2024-03-01 00:00:00.000000+00:00' AND "
                         "\"timestamp\" < TIMESTAMP WITH TIME ZONE '2024-03-04 12:00:00.000000+00:00'")
+
+
+def test_publish_without_staging_gives_the_same_gapless_offsets(spark, odd_dir):
+    facts = read_facts(spark, odd_dir)
+    ws = new_workspace(spark, "publish-stable")
+    topic = FileTopic(f"{ws}/topic", partitions=3)
+    publish.publish_topic(facts, topic, ws, stable_input=True)
+    publish.publish_topic(facts.limit(7), topic, ws)
+    msgs = topic.read(spark)
+    assert msgs.count() == facts.count() + 7
+    for r in msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"),
+                                           F.max("offset").alias("hi"), F.countDistinct("offset").alias("d")).collect():
+        assert r["lo"] == 0 and r["hi"] == r["n"] - 1 and r["d"] == r["n"]
+    got = _multiset(decode_messages(msgs), FACT_COLUMNS)
+    assert got == _multiset(_facts_as_landed(facts), FACT_COLUMNS) + _multiset(_facts_as_landed(facts.limit(7)),
+                                                                               FACT_COLUMNS)
