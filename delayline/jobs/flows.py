@@ -45,8 +45,8 @@ def publish_facts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every fact row to a new topic and report delivery; returns the published messages."""
     ws = new_workspace(spark, "publish")
     topic = FileTopic(f"{ws}/topic", TOPIC_NAME)
-    # A Parquet scan recomputes to the same rows per task, so no staging copy is needed.
-    publish.publish_with_report(read_facts(spark, data_dir), topic, ws, stable_input=True)
+    # Staged: the JSON encoding runs once, and counting, writing and reporting read the copy.
+    publish.publish_with_report(read_facts(spark, data_dir), topic, ws)
     return topic.read(spark).select("topic", "partition", "offset", "key",
                                     payload_text(F.col("value")).alias("payload"))
 
@@ -114,4 +114,4 @@ def publish_and_ingest(spark: SparkSession, facts: DataFrame, stable_input: bool
 
 def publish_and_ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run fact file to topic to typed stream to serving table and return the landed rows."""
-    return publish_and_ingest(spark, read_facts(spark, data_dir), stable_input=True)
+    return publish_and_ingest(spark, read_facts(spark, data_dir))
