@@ -8,7 +8,7 @@ Oversized payloads can be routed to a rejects table instead of the topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.codec import encode_value, payload_column
@@ -44,16 +44,9 @@ def split_undeliverable(facts: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def publish_topic(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: str,
-                  observation: Observation | None = None, stable_input: bool = False) -> DataFrame | None:
-    """Append every fact row to ``topic``; for a file topic, returns the published envelope rows.
-
-    With ``observation``, the write also records ``messages`` and ``bytes`` sent as
-    metrics of the same job (``observation.get`` after the call), with no extra pass.
-    """
+                  stable_input: bool = False) -> DataFrame | None:
+    """Append every fact row to ``topic``; for a file topic, returns the published envelope rows."""
     messages = to_messages(facts)
-    if observation is not None:
-        messages = messages.observe(observation, F.count(F.lit(1)).alias("messages"),
-                                    F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"))
     if isinstance(topic, KafkaTopic):
         topic.append(messages)
         return None
@@ -64,24 +57,20 @@ def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspa
                         stable_input: bool = False) -> DataFrame | None:
     """Publish, then write a delivery report to ``<workspace>/delivery_report``.
 
-    For a file topic the report has one row per partition (messages and offset
-    range of this append).  A Kafka writer does not return offsets, so there the
-    report holds the observed number of messages and bytes sent; offsets can be
-    confirmed later with ``replay_topic`` and ``delivery_report``.
+    For a file topic the report has one row per partition (messages, offset range
+    and bytes of this append).  A Kafka writer does not return offsets, so there
+    the report holds the number of fact rows sent; offsets can be confirmed later
+    with ``replay_topic`` and ``delivery_report``.
     """
-    spark = facts.sparkSession
-    observed = Observation("publish")
-    published = publish_topic(facts, topic, workspace, observed, stable_input)
-    sent = observed.get
+    published = publish_topic(facts, topic, workspace, stable_input)
     if published is None:
-        report = spark.createDataFrame([(topic.name, int(sent["messages"]), int(sent["bytes"]))],
-                                       "topic STRING, messages BIGINT, bytes BIGINT")
+        report = facts.agg(F.count(F.lit(1)).alias("messages")).select(F.lit(topic.name).alias("topic"), "messages")
     else:
-        report = delivery_report(published.withColumn("timestamp", F.current_timestamp()))
+        stamped = published.withColumn("timestamp", F.current_timestamp())
+        sizes = published.groupBy("topic", "partition").agg(
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"))
+        report = delivery_report(stamped).join(sizes, ["topic", "partition"])
     report.write.mode("overwrite").parquet(f"{workspace}/delivery_report")
-    (spark.createDataFrame([(topic.name, int(sent["messages"]), int(sent["bytes"]))],
-                           "topic STRING, messages BIGINT, bytes BIGINT")
-     .write.mode("overwrite").parquet(f"{workspace}/sent"))
     return published
 
 

@@ -69,8 +69,7 @@ def test_publish_assigns_gapless_offsets_and_parses_back(spark, odd_dir):
     assert got == want + extra
     report = spark.read.parquet(f"{ws}/delivery_report")
     assert report.agg(F.sum("messages")).collect()[0][0] == n
-    sent = spark.read.parquet(f"{ws}/sent").collect()[0]
-    assert sent["messages"] == n and sent["bytes"] > 0
+    assert report.agg(F.min("bytes")).collect()[0][0] > 0
 
 
 def test_ingest_stream_equals_batch_decode_over_many_batches(spark, odd_dir):
