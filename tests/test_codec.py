@@ -8,7 +8,17 @@ import math
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from delayline.functions.codec import decode_messages, encode_json, payload_text, to_epoch_seconds
+from delayline.functions.codec import (
+    decode_messages,
+    decode_payload,
+    encode_json,
+    flatten_record,
+    from_epoch_seconds,
+    pack_records,
+    parse_records,
+    payload_text,
+    to_epoch_seconds,
+)
 from delayline.functions.timefn import ntz_seconds
 from delayline.operators.codec_checks import round_trip_mismatches
 from delayline.schema import FACT_COLUMNS
@@ -128,3 +138,15 @@ def test_payload_text_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(b"ok \xff\xfe end",), (None,)], "value binary")
     got = [r[0] for r in df.select(payload_text(F.col("value"))).collect()]
     assert got == [b"ok \xff\xfe end".decode("utf-8", "replace"), None]
+
+
+def test_step_operators_compose_to_the_decoder(spark, odd_dir):
+    msgs = read_messages(spark, odd_dir)
+    stepped = flatten_record(parse_records(decode_payload(msgs), "value"), "record")
+    direct = decode_messages(msgs)
+    key = [F.unix_micros("timestamp").alias("t"), *[c for c in FACT_COLUMNS if c != "timestamp"]]
+    assert sorted(map(repr, stepped.select(*key).collect())) == sorted(map(repr, direct.select(*key).collect()))
+    packed = pack_records(spark.createDataFrame([(1704067200,)], "timestamp long"))
+    assert packed.columns == ["record"]
+    restored = from_epoch_seconds(spark.createDataFrame([(1704067200,)], "timestamp long"))
+    assert restored.select(F.unix_seconds("timestamp")).first()[0] == 1704067200
