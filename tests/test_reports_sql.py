@@ -88,3 +88,16 @@ def test_chunked_offset_gaps_match_sql(spark, odd_dir):
         assert_matches_sql(topic_audit.topic_offset_gaps(read_messages(spark, odd_dir), chunk_offsets=chunk),
                            odd_dir, topic_audit.TOPIC_OFFSET_GAPS_SQL)
 
+
+
+def test_generic_time_series_and_group_summary(spark, odd_dir):
+    from delayline.operators.summaries import DELAY_STATS, group_summary, time_series
+    from delayline.sources.tables import read_served
+
+    served = read_served(spark, odd_dir)
+    totals = group_summary(served, [], DELAY_STATS).collect()[0]
+    direct = summaries.landed_totals(served).collect()[0]
+    assert [totals[c] for c in ["rows", *DELAY_STATS.values()]] == [direct[c] for c in ["rows", *DELAY_STATS.values()]]
+    hourly = time_series(served, "timestamp", 3_600_000_000, {"mean": "mean_delay"}, by=["incident"],
+                         bucket_name="hour").select("hour", "incident", "rows", "mean_delay")
+    assert_matches_sql(hourly, odd_dir, summaries.DASHBOARD_HOURLY_DELAY_SQL)
