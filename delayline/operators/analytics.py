@@ -55,29 +55,24 @@ def approx_heavy_vehicles(facts: DataFrame, share: float = 0.01) -> DataFrame:
 def delay_median_by_incident(facts: DataFrame) -> DataFrame:
     """Exact median delay per stored label, without holding a label's rows in one task.
 
-    Delays are first counted per (label, value); a running count over a label's
-    distinct values (bounded by the value domain, not by rows) locates the middle
-    one or two values.
+    One aggregate counts rows per (label, delay value), NULL and NaN delays folded
+    into one NULL value so that labels without a real delay still appear.  A running
+    count over a label's distinct values (bounded by the value domain, not by rows)
+    then locates the middle one or two values.
     """
-    v = value_or_null("delay")
-    counts = (facts.where(is_value("delay")).groupBy("incident", v.alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
+    counts = facts.groupBy("incident", value_or_null("delay").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    real = F.col("v").isNotNull()
+    c_real = F.when(real, F.col("c")).otherwise(F.lit(0))
     w = Window.partitionBy("incident").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     wall = Window.partitionBy("incident")
-    ranked = (counts.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(wall))
-              .withColumn("before", F.col("cum") - F.col("c")))
+    ranked = (counts.withColumn("cum", F.sum(c_real).over(w)).withColumn("n", F.sum(c_real).over(wall))
+              .withColumn("before", F.col("cum") - c_real))
     lo = F.floor((F.col("n") + 1) / 2)  # 1-based positions of the middle value(s)
     hi = F.floor(F.col("n") / 2) + 1
-    at_lo = (F.col("before") < lo) & (lo <= F.col("cum"))
-    at_hi = (F.col("before") < hi) & (hi <= F.col("cum"))
-    medians = (ranked.where(at_lo | at_hi)
-               .groupBy("incident")
-               .agg(F.max("n").alias("n_delay"),
-                    ((F.max(F.when(at_lo, F.col("v"))) + F.max(F.when(at_hi, F.col("v")))) / 2).alias("median_delay")))
-    labels = facts.groupBy("incident").agg(F.lit(0).alias("z"))
-    return (labels.join(medians, labels["incident"].eqNullSafe(medians["incident"]), "left")
-            .select(labels["incident"], F.coalesce(medians["n_delay"], F.lit(0)).cast("long").alias("n_delay"),
-                    medians["median_delay"]))
+    at_lo = real & (F.col("before") < lo) & (lo <= F.col("cum"))
+    at_hi = real & (F.col("before") < hi) & (hi <= F.col("cum"))
+    median = (F.max(F.when(at_lo, F.col("v"))) + F.max(F.when(at_hi, F.col("v")))) / 2
+    return ranked.groupBy("incident").agg(F.max("n").cast("long").alias("n_delay"), median.alias("median_delay"))
 
 
 DELAY_MEDIAN_BY_INCIDENT_SQL = """
