@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from delayline.jobs import audits, flows, reports, streams
-from delayline.session import build_session
+from delayline.session import CLUSTER_SETTINGS, build_session
 
 
 def available_jobs() -> dict:
@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", default=None, help="Spark master (default: the launcher's)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--cluster", action="store_true",
+                        help="apply the large-cluster settings (AQE sizing, RocksDB state store)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -45,7 +47,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir")
-    spark = build_session(args.master, f"delayline-{args.job}")
+    extra = {k: v for k, v in CLUSTER_SETTINGS.items() if k != "spark.sql.shuffle.partitions"} if args.cluster else None
+    spark = build_session(args.master, f"delayline-{args.job}",
+                          shuffle_partitions=int(CLUSTER_SETTINGS["spark.sql.shuffle.partitions"]) if args.cluster else 8,
+                          extra=extra)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
