@@ -270,3 +270,12 @@ def test_publish_without_staging_gives_the_same_gapless_offsets(spark, odd_dir):
     got = _multiset(decode_messages(msgs), FACT_COLUMNS)
     assert got == _multiset(_facts_as_landed(facts), FACT_COLUMNS) + _multiset(_facts_as_landed(facts.limit(7)),
                                                                                FACT_COLUMNS)
+
+
+def test_exactly_once_refuses_a_jdbc_table(spark, odd_dir):
+    from delayline.sources.serving import JdbcTable
+
+    with pytest.raises(NotImplementedError):
+        ingest.ingest_exactly_once(spark, FileTopic(odd_dir, files="feed_messages.parquet"),
+                                   JdbcTable("jdbc:postgresql://db/streaming", "data"),
+                                   ParquetTable("/nonexistent"), "/nonexistent/checkpoint")
