@@ -275,6 +275,7 @@ def test_publish_without_staging_gives_the_same_gapless_offsets(spark, odd_dir):
 def test_exactly_once_refuses_a_jdbc_table(spark, odd_dir):
     from delayline.sources.serving import JdbcTable
 
+    # A made-up connection string: the call is refused before anything connects.
     with pytest.raises(NotImplementedError):
         ingest.ingest_exactly_once(spark, FileTopic(odd_dir, files="feed_messages.parquet"),
                                    JdbcTable("jdbc:postgresql://db/streaming", "data"),
