@@ -26,7 +26,9 @@ def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     files = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("__file", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__start"))
-    return (located.join(starts, "__file")
+    # One row per file: no larger than the file listing the driver already plans with,
+    # so it is broadcast and the rows keep their scan layout (no shuffle by file).
+    return (located.join(F.broadcast(starts), "__file")
             .withColumn(name, (F.col("__start") + F.col("__pos")).cast("long"))
             .drop("__file", "__pos", "__start"))
 
