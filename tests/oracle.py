@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ def _duck_rows(data_dir: str, sql: str) -> list[dict]:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        if os.path.exists(f"{data_dir}/{t}.parquet"):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
     exprs = []
     for c, t in zip(rel.columns, rel.types):
