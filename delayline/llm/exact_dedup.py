@@ -3,8 +3,8 @@
 A text is compared without its ASCII white space.  Its bytes are cut into chunks; each chunk is
 hashed on its own, in any order, and the hashes are combined by shifting the hash on the left by
 the length on its right, so the parts of a huge document can be hashed apart and joined later.
-Texts with equal fingerprints are compared byte by byte, a chunk at a time, with one text of the
-group before they count as copies.
+Texts with equal fingerprints are then compared chunk by chunk, by cryptographic digests that were
+taken while the text streamed past, so that no text ever moves between machines.
 """
 
 from __future__ import annotations
@@ -58,26 +58,15 @@ def fingerprint(data: bytes) -> tuple[int, int]:
     return total
 
 
-def same_text(a: bytes, b: bytes) -> bool:
-    """Whether two texts are equal without white space, comparing one chunk after the other."""
-    def stream(data: bytes) -> Iterator[bytes]:
-        for i in range(0, len(data), CHUNK_BYTES):
-            yield data[i:i + CHUNK_BYTES].translate(None, WHITE_SPACE)
-
-    left, right, x, y = stream(a), stream(b), b"", b""
-    while True:
-        x, y = x or next((p for p in left if p), b""), y or next((p for p in right if p), b"")
-        n = min(len(x), len(y))
-        if not n:
-            return not x and not y
-        if x[:n] != y[:n]:
-            return False
-        x, y = x[n:], y[n:]
+def chunk_digests(data: bytes) -> bytes:
+    """A 16-byte cryptographic digest of every chunk, in order."""
+    return b"".join(hashlib.blake2b(data[i:i + CHUNK_BYTES], digest_size=16).digest() for i in range(0, len(data), CHUNK_BYTES))
 
 
 def text_fingerprints(docs: DataFrame) -> DataFrame:
     """One row per document (``id``, ``text``): a unique ``row``, both hashes, sizes and the text's SHA-256."""
-    out, schema = arrow_schema("row long, id long, hash_a long, hash_b long, bytes long, points long, sha256 string")
+    out, schema = arrow_schema("row long, id long, hash_a long, hash_b long, bytes long, chunks binary, "
+                               "points long, sha256 string")
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +75,7 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["id"], pa.array([h[0] for h in hashes], pa.int64()),
                 pa.array([h[1] for h in hashes], pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-                batch["points"], pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], schema=out)
+                pa.array([chunk_digests(t) for t in texts], pa.binary()), batch["points"], pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], schema=out)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "id", F.char_length("text").cast("long").alias("points"),
                        F.col("text").cast("binary").alias("data"))
@@ -104,34 +93,13 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     docs = docs.select(docs[id_column].cast("long").alias("id"), text_of(docs, text_column).alias("text"))
     prints = written(text_fingerprints(docs), "fingerprints")
-    key = ["hash_a", "hash_b", "bytes"]
+    # Chunk digests are compared only between rows whose short fingerprints meet.
+    key = ["hash_a", "hash_b", "bytes", "chunks"]
     best = F.min(F.struct((-F.col("points")).alias("p"), F.col("id").isNull().alias("none"), "id", "row"))
-    groups = prints.groupBy(*key).agg(F.count("*").alias("n"), best["id"].alias("first_id")).filter("n > 1")
-    members = written(prints.join(groups, key).select("id", "first_id", *key), "copies")
-    # Texts that differ despite equal hashes: their whole group is told apart by digest.
-    apart = written(_differing(docs, members).distinct(), "collisions").withColumn("apart", F.lit(True))
-    settled = prints.join(apart, key, "left")
-    final = [*key, F.when(F.col("apart"), F.col("sha256")).alias("digest")]
-    settled = settled.select("row", "id", "points", "sha256", F.struct(*final).alias("key"))
-    kept = settled.groupBy("key").agg(F.count("*").alias("group_size"), best.alias("best"))
-    return (settled.join(kept, settled["key"].eqNullSafe(kept["key"]))
-            .select(F.col("id").alias("doc_id"), F.col("best.id").alias("keep_id"), "group_size",
-                    (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha256").alias("text_sha256")))
-
-
-def _differing(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Fingerprints under which some text isn't the text that its group keeps."""
-    out, schema = arrow_schema("hash_a long, hash_b long, bytes long")
-
-    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = [same_text(a, b) for a, b in zip(batch["text"].to_pylist(), batch["first"].to_pylist(), strict=True)]
-            yield batch.select(out.names).filter(pa.array([not x for x in same], pa.bool_())).cast(out)
-
-    texts = docs.select("id", F.col("text").cast("binary").alias("text")).join(members, "id")
-    firsts = (texts.filter("id = first_id").dropDuplicates(["id"]).select("first_id", F.col("text").alias("first")))
-    pairs = texts.filter("id <> first_id").join(firsts, "first_id").select(*out.names, "text", "first")
-    return pairs.mapInArrow(compared, schema)
+    kept = prints.groupBy(*key).agg(F.count("*").alias("group_size"), best.alias("best"))
+    return prints.join(kept, key).select(
+        F.col("id").alias("doc_id"), F.col("best.id").alias("keep_id"), "group_size",
+        (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
