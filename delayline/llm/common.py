@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def identified(df: DataFrame) -> DataFrame:
+    """The table with ``_row``, a number pair that names each row and stays the same when it is read again.
+
+    Rows of files are named by file and position; any other table is written out first.
+    """
+    try:
+        place = df.select("*", F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")).alias("_row"))
+    except AnalysisException:
+        return identified(written(df, "rows"))
+    return place
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, rows: int, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """(``label``, ``text``) of at most ``rows`` labelled training documents, spread by a hash of their id.
+
+    ``training`` is a condition on the ids of ``labels``.  Rows without a label are left out; where an
+    id has several labels, the largest counts.
+    """
+    known = (labels.filter(training & F.col(label).isNotNull()).groupBy(F.col(id_column).alias("_id"))
+             .agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("_id"), "_id").limit(rows))
+    texts = docs.select(docs[id_column].alias("_id"), text_of(docs, text_column).alias("text"))
+    return texts.join(F.broadcast(known), "_id").select("label", "text")  # bounded by rows
+
+
 def arrow_schema(ddl: str) -> tuple[pa.Schema, T.StructType]:
     """The Arrow and Spark forms of one schema given as DDL."""
     from pyspark.sql.pandas.types import to_arrow_schema
