@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import types as T
 
 from delayline.session import new_workspace
 
+COUNTED_WORDS = 400_000
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a corpus folder."""
@@ -71,7 +75,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
     """Re-cut Arrow batches so that one column holds about ``max_bytes`` at most (or one row)."""
     for batch in batches:
         start = size = 0
-        lengths = pa.compute.binary_length(batch[column]).to_pylist()
+        lengths = pc.binary_length(batch[column]).to_pylist()
         for i, n in enumerate(lengths):
             if i > start and size + (n or 0) > max_bytes:
                 yield batch.slice(start, i - start)
@@ -81,6 +85,36 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
             yield batch.slice(start)
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """Lower-cased (A-Z only) words between ASCII white space."""
+    return text.lower().split()
+
+
+def word_counts(texts: DataFrame, per_text: bool = False) -> DataFrame:
+    """(``word``, ``n``) over all texts (``text`` as bytes), summed inside each task before the shuffle.
+
+    ``n`` counts occurrences, or with ``per_text`` the texts that hold the word.
+    """
+    out, schema = arrow_schema("word binary, n long")
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                                          schema=out)
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                words = words_of(text)
+                counts.update(set(words) if per_text else words)
+                if len(counts) > COUNTED_WORDS:
+                    yield rows(counts)
+                    counts = Counter()
+        yield rows(counts)
+
+    return texts.select("text").mapInArrow(counted, schema).groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Connected components of an undirected graph: one row (``node``, ``component``) per node.
 

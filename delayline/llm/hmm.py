@@ -11,7 +11,6 @@ Spark sums.  The scaled forward recursion gives a text's exact likelihood.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.llm.common import arrow_schema, documents, text_of, written
+from delayline.llm.common import arrow_schema, documents, text_of, word_counts, words_of, written
 
 COMMON = 61_439  # words with a class of their own; class 0 is the end of a text
 RARE = 4_096  # classes of all other words
 CLASSES = 1 + COMMON + RARE
 DISCOUNT = 0.5
 UNSEEN = 0.1
-COUNTED_WORDS = 400_000
 BATCH_TOKENS = 1 << 20
 
 
@@ -44,32 +42,6 @@ def rare_class(word: bytes) -> int:
     return 1 + COMMON + zlib.crc32(word[-3:]) % RARE
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Lower-cased (A-Z only) words between ASCII white space."""
-    return text.lower().split()
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(``word``, ``n``) over all texts, summed inside each task before the shuffle."""
-    out, schema = arrow_schema("word binary, n long")
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                          schema=out)
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                counts.update(words_of(text))
-                if len(counts) > COUNTED_WORDS:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
-
-    return texts.select("text").mapInArrow(counted, schema).groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def encode(texts: DataFrame, common: dict[bytes, int]) -> DataFrame:
     """Per text: its class ids (unsigned 16-bit, ending with class 0) and its words outside the common ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
