@@ -44,12 +44,17 @@ def identified(df: DataFrame) -> DataFrame:
     Rows of files are named by file and position; any other table is written out first.
     """
     try:
-        place = df.select("*", F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")).alias("_row"))
+        place = df.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index")).alias("_row"))
     except AnalysisException:
         return identified(written(df, "rows"))
     return place
 
 
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``_row`` is in ``rows``; always by a merge join, alike at every size."""
+    return docs.join(rows.select("_row").hint("merge"), "_row", "left_anti").drop("_row")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, rows: int, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """(``label``, ``text``) of at most ``rows`` labelled training documents, spread by a hash of their id.
@@ -115,6 +120,22 @@ def word_counts(texts: DataFrame, per_text: bool = False) -> DataFrame:
     return texts.select("text").mapInArrow(counted, schema).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def commonest(counts: DataFrame, most: int) -> tuple[dict[bytes, int], int]:
+    """At most ``most`` of the commonest words with their counts, and the count from which on all are among them.
+
+    The cut comes from a histogram of the counts, so no task or driver ever ranks the vocabulary.
+    """
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("n")).collect()
+    cut, total = 1 << 62, 0
+    for row in sorted(levels, reverse=True):
+        total += row["words"]
+        if total > most:
+            break
+        cut = row["n"]
+    return {bytes(w): n for w, n in counts.filter(F.col("n") >= cut).collect()}, cut
+
+
 def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Connected components of an undirected graph: one row (``node``, ``component``) per node.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.llm.common import arrow_schema, documents, text_of, written
+from delayline.llm.common import arrow_schema, documents, identified, text_of, written
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 14
@@ -64,8 +64,8 @@ def chunk_digests(data: bytes) -> bytes:
 
 
 def text_fingerprints(docs: DataFrame) -> DataFrame:
-    """One row per document (``id``, ``text``): a unique ``row``, both hashes, sizes and the text's SHA-256."""
-    out, schema = arrow_schema("row long, id long, hash_a long, hash_b long, bytes long, chunks binary, "
+    """One row per document (``_row``, ``id``, ``text``): both hashes, chunk digests, sizes and the text's SHA-256."""
+    out, schema = arrow_schema("_row struct<file:long,row_index:long>, id long, hash_a long, hash_b long, bytes long, chunks binary, "
                                "points long, sha256 string")
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +73,12 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
             texts = [t.translate(None, WHITE_SPACE) for t in batch["data"].to_pylist()]
             hashes = [fingerprint(t) for t in texts]
             yield pa.RecordBatch.from_arrays([
-                batch["row"], batch["id"], pa.array([h[0] for h in hashes], pa.int64()),
+                batch["_row"].cast(out.field("_row").type), batch["id"], pa.array([h[0] for h in hashes], pa.int64()),
                 pa.array([h[1] for h in hashes], pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-                pa.array([chunk_digests(t) for t in texts], pa.binary()), batch["points"], pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], schema=out)
+                pa.array([chunk_digests(t) for t in texts], pa.binary()), batch["points"],
+                pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], schema=out)
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "id", F.char_length("text").cast("long").alias("points"),
+    rows = docs.select("_row", "id", F.char_length("text").cast("long").alias("points"),
                        F.col("text").cast("binary").alias("data"))
     return rows.mapInArrow(hashed, schema)
 
@@ -85,23 +86,25 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of equal texts, one row per document.
 
-    Returns ``doc_id``, ``keep_id`` (the document that stays: most code points, then smallest id),
+    Returns ``_row`` (see :func:`identified`), ``doc_id``, ``keep_id`` (the document that stays: most code points, then smallest id),
     ``group_size``, ``kept`` and ``text_sha256`` (of the text without white space, in UTF-8).  NULL
     texts are empty, and empty texts are copies of each other.  Of rows that repeat an id, one
     stays.  A NULL id sorts last and stays only where no other copy is as long.  An empty table
     gives an empty result.
     """
-    docs = docs.select(docs[id_column].cast("long").alias("id"), text_of(docs, text_column).alias("text"))
+    docs = docs if "_row" in docs.columns else identified(docs)
+    docs = docs.select("_row", docs[id_column].cast("long").alias("id"), text_of(docs, text_column).alias("text"))
     prints = written(text_fingerprints(docs), "fingerprints")
     # Chunk digests are compared only between rows whose short fingerprints meet.
     key = ["hash_a", "hash_b", "bytes", "chunks"]
-    best = F.min(F.struct((-F.col("points")).alias("p"), F.col("id").isNull().alias("none"), "id", "row"))
-    kept = prints.groupBy(*key).agg(F.count("*").alias("group_size"), best.alias("best"))
-    return prints.join(kept, key).select(
-        F.col("id").alias("doc_id"), F.col("best.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
+    best = F.min(F.struct((-F.col("points")).alias("p"), F.col("id").isNull().alias("none"), "id", "_row"))
+    groups = prints.groupBy(*key).agg(F.count("*").alias("group_size"), best.alias("best")).filter("group_size > 1")
+    return prints.join(written(groups, "groups"), key, "left").select(
+        "_row", F.col("id").alias("doc_id"), F.when(F.col("best").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("_row") == F.col("best._row"), F.lit(True)).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the corpus with the copy that stays in its place."""
-    return exact_duplicates(documents(spark, data_dir))
+    return exact_duplicates(documents(spark, data_dir)).drop("_row")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.llm.common import arrow_schema, documents, text_of, word_counts, words_of, written
+from delayline.llm.common import arrow_schema, commonest, documents, text_of, word_counts, words_of, written
 
 COMMON = 61_439  # words with a class of their own; class 0 is the end of a text
 RARE = 4_096  # classes of all other words
@@ -196,14 +196,13 @@ def learn_vocabulary(counts: DataFrame, n_texts: int) -> tuple[Vocabulary, DataF
     ``counts`` (``word``, ``n``) covers all training texts; the driver gets the ``COMMON`` commonest
     words and a row for each shared class.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    top, cut = commonest(counts, COMMON)
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(w): i + 1 for i, (w, _) in enumerate(top)}
-    rare, n_common = None, np.zeros(CLASSES)
-    n_common[0], n_common[1:len(top) + 1] = n_texts, [n for _, n in top]
-    last = top[-1] if top else None
-    rare = counts.filter(F.lit(False) if last is None else
-                         (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > F.lit(last["word"]))))
+    words = sorted(top)
+    common = {w: i + 1 for i, w in enumerate(words)}
+    n_common = np.zeros(CLASSES)
+    n_common[0], n_common[1:len(words) + 1] = n_texts, [top[w] for w in words]
+    rare = counts.filter(F.col("n") < cut)
     rare = rare.withColumn("class", 1 + COMMON + F.crc32(F.substring("word", -3, 3)) % RARE)
     by_class = rare.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types"))
     n_rare, v_rare = np.zeros(CLASSES), np.zeros(CLASSES)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.llm.common import documents, identified, text_of, word_counts, written
+from delayline.llm.common import commonest, documents, identified, text_of, word_counts, written
 from delayline.llm.similar import Shingler, Shingles, similar_groups
 
 BANDS, ROWS = 12, 4
@@ -47,13 +47,13 @@ class WeightedSampler:
 def word_weights(texts: DataFrame) -> tuple[dict[bytes, int], int]:
     """Inverse document frequency of the commonest words in whole steps up to 255, and that of all others."""
     n = texts.count()
-    top = word_counts(texts, per_text=True).orderBy(F.desc("n"), "word").limit(WEIGHTED_WORDS).collect()
+    common, cut = commonest(written(word_counts(texts, per_text=True), "words"), WEIGHTED_WORDS)
     step = 12 / max(1.0, math.log1p(n))
 
     def weight(df: int) -> int:
         return min(255, 48 + round(step * math.log((n + 1) / df)))
 
-    return {bytes(w): weight(df) for w, df in top}, weight(top[-1]["n"] if len(top) == WEIGHTED_WORDS else 1)
+    return {w: weight(df) for w, df in common.items()}, weight(min(cut, n + 1))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
