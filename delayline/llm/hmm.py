@@ -78,57 +78,63 @@ class Batch:
         rank[self.order] = np.arange(len(sequences))
         tokens = np.concatenate(sequences)
         position = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self.tokens = np.empty(len(tokens), np.int64)
-        self.tokens[self.offsets[position] + np.repeat(rank, lengths)] = tokens
-
-    def forward(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scaled forward probabilities, the scales, and each sequence's natural log-likelihood."""
-        seen = model.emits[self.tokens]
-        scales = np.empty(len(self.tokens), np.float32)
-        state = np.tile(model.start, (self.sizes[0], 1))
-        for t, n in enumerate(self.sizes):
-            at = slice(self.offsets[t], self.offsets[t + 1])
-            now = seen[at]
-            now *= state[:n] if t == 0 else state[:n] @ model.moves
-            scales[at] = scale = now.sum(1)
+        owner = np.repeat(np.arange(len(sequences)), lengths)
+        place = self.offsets[position] + rank[owner]
+        self.tokens, self.owner = np.empty(len(tokens), np.int64), np.empty(len(tokens), np.int64)
+        self.tokens[place], self.owner[place] = tokens, owner
+
+    def forward(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled forward probabilities and the scales, whose product is each sequence's likelihood."""
+        seen, scales = model.emits[self.tokens], np.empty(len(self.tokens), np.float32)
+        ones, state, cuts = np.ones(len(model.start), np.float32), None, self.offsets.tolist()
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            now = seen[start:end]
+            now *= model.start if state is None else state[:end - start] @ model.moves
+            scales[start:end] = scale = now @ ones
             now /= scale[:, None]
             state = now
-        total = np.zeros(len(self.order))
-        logs = np.log(scales, dtype=np.float64)
-        for t, n in enumerate(self.sizes):
-            total[:n] += logs[self.offsets[t]:self.offsets[t + 1]]
-        likelihood = np.empty_like(total)
-        likelihood[self.order] = total
-        return seen, scales, likelihood
+        return seen, scales
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each sequence of a value per token."""
+        return np.bincount(self.owner, values, len(self.order))
 
     def expected(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, moves and states at each token, by the forward-backward recursion."""
-        alpha, scales, _ = self.forward(model)
-        moves, later = np.zeros_like(model.moves), np.empty((0, len(model.start)), np.float32)
-        for t in range(len(self.sizes) - 1, -1, -1):
-            at = slice(self.offsets[t], self.offsets[t + 1])
-            n, known = self.sizes[t], len(later)
-            beta = np.ones((n, len(model.start)), np.float32)
-            if known:
-                moves += alpha[at][:known].T @ later
-                beta[:known] = later @ model.moves.T
-            later = beta * model.emits[self.tokens[at]] / scales[at, None]
-            alpha[at] *= beta
-        return alpha[:self.sizes[0]].sum(0), moves * model.moves, alpha
+        alpha, scales = self.forward(model)
+        beta, later, after = np.ones_like(alpha), model.emits[self.tokens], None
+        later /= scales[:, None]
+        back, cuts = np.ascontiguousarray(model.moves.T), self.offsets.tolist()
+        for start, end in zip(cuts[-2::-1], cuts[:0:-1], strict=True):
+            if after is not None:
+                np.matmul(after, back, out=beta[start:start + len(after)])
+            after = later[start:end]
+            after *= beta[start:end]
+        before = np.arange(self.sizes[0], len(self.tokens)) - np.repeat(self.sizes[:-1], self.sizes[1:])
+        moves = alpha[before].T @ later[self.sizes[0]:] * model.moves
+        alpha *= beta
+        return alpha[:self.sizes[0]].sum(0), moves, alpha
 
 
 def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], Batch]]:
-    """Encoded texts in groups of about ``BATCH_TOKENS`` tokens."""
-    rows, sequences, size = [], [], 0
+    """Encoded texts in groups of about ``BATCH_TOKENS`` tokens, each of texts of similar length.
+
+    A group takes as many steps as its longest text has tokens, so long texts wait for others.
+    """
+    waiting: dict[int, tuple[list[int], list[np.ndarray]]] = {}
+    sizes: dict[int, int] = {}
     for batch in batches:
         for row, ids in zip(batch["row"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+            length = len(ids) // 2
+            kind = length.bit_length() // 2
+            rows, sequences = waiting.setdefault(kind, ([], []))
             rows.append(row)
             sequences.append(np.frombuffer(ids, np.uint16))
-            size += len(ids) // 2
-            if size >= BATCH_TOKENS:
+            sizes[kind] = sizes.get(kind, 0) + length
+            if sizes[kind] >= BATCH_TOKENS:
                 yield rows, Batch(sequences)
-                rows, sequences, size = [], [], 0
-    if rows:
+                del waiting[kind], sizes[kind]
+    for rows, sequences in waiting.values():
         yield rows, Batch(sequences)
 
 
@@ -227,14 +233,12 @@ def forward_scores(encoded: DataFrame, model: Model, known: Vocabulary) -> DataF
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, base, within = shared.value
-        tables = np.stack([base, within, base > np.log10(UNSEEN) + 1e-9], 1)
         for rows, batch in _batches(batches):
-            sums, values = np.zeros((len(rows), 3)), tables[batch.tokens]
-            for t, n in enumerate(batch.sizes):
-                sums[:n] += values[batch.offsets[t]:batch.offsets[t + 1]]
-            sums[batch.order] = sums.copy()
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(batch.forward(model)[2] / np.log(10) + sums[:, 1]),
-                                              pa.array(sums[:, 0]), pa.array(sums[:, 2].astype(np.int64))], schema=out)
+            likelihood = batch.sums(np.log10(batch.forward(model)[1]) + within[batch.tokens])
+            value = base[batch.tokens]
+            known = batch.sums(value > np.log10(UNSEEN) + 1e-9)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(likelihood), pa.array(batch.sums(value)),
+                                              pa.array(known.astype(np.int64))], schema=out)
 
     return encoded.select("row", "ids").mapInArrow(scored, schema)
 
