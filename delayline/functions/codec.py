@@ -18,8 +18,9 @@ from delayline.schema import FACT_COLUMNS, FACT_SCHEMA
 
 # Text times must be ISO-8601 with an offset (or Z); integers are epoch seconds.  Without an
 # explicit pattern Spark would also accept zone-less text and read it in a session zone.
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
+ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": ISO_WITH_OFFSET}
+STRICT_JSON = {"allowSingleQuotes": "false"}
 CORRUPT = "_corrupt_record"
 
 # Every field read as its JSON text; used to tell a missing key from a rejected value.
@@ -78,9 +79,24 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def single_object(text: Column) -> Column:
+    """The text where it is exactly one JSON object, else NULL.
+
+    Spark's parser stops after the first value and so ignores what follows it.  Here the text
+    must be the first of two elements of an array that ends as written.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    return bind(wrapped, lambda w: F.when((F.size(w) == 2) & (F.get(w, F.lit(1)) == "0") & F.get(w, F.lit(0)).startswith("{"), text))
+
+
 def parse_record(text: Column, schema: T.StructType = FACT_SCHEMA) -> Column:
-    """Parse JSON text into a struct under ``schema`` (permissive, partial results)."""
-    return F.from_json(text, schema, JSON_OPTIONS)
+    """Parse JSON text into a struct under ``schema`` (permissive, partial results).
+
+    NULL unless the text is exactly one JSON object: it is read as the first of two elements of an
+    array, since Spark's parser ignores whatever follows the first value.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {**JSON_OPTIONS, **STRICT_JSON})
+    return bind(wrapped, lambda w: F.when(F.size(w) == 2, F.get(w, F.lit(0))))
 
 
 def parse_records(df: DataFrame, column: str = "value", schema: T.StructType = FACT_SCHEMA,
@@ -105,7 +121,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 def raw_fields(text: Column) -> Column:
     """Each fact field's JSON text (NULL when absent or null) plus the corrupt-record marker."""
-    return F.from_json(text, RAW_SCHEMA, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(single_object(text), RAW_SCHEMA, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_one_object(raw: Column) -> Column:

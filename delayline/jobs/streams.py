@@ -10,6 +10,7 @@ from delayline.functions.codec import decode_messages
 from delayline.jobs.flows import message_log_topic
 from delayline.plans.ingest import run_to_completion
 from delayline.session import new_workspace
+from delayline.sources.tables import folder_exists
 from delayline.streaming import aggregates as agg
 
 
@@ -21,12 +22,9 @@ def drain_to_table(spark: SparkSession, name: str, aggregate: DataFrame, mode: s
     if mode == "complete":
         state = agg.read_state(spark, f"{ws}/state")
         return state if state is not None else spark.createDataFrame([], aggregate.schema)
-    try:
-        out = spark.read.parquet(f"{ws}/state")
-        out.schema
-        return out
-    except Exception:
+    if not folder_exists(spark, f"{ws}/state"):
         return spark.createDataFrame([], aggregate.schema)
+    return spark.read.parquet(f"{ws}/state").drop("batch")
 
 
 def _mean(sum_col: str, n_col: str):
@@ -75,9 +73,11 @@ def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> Data
     """Streaming hourly counts closed behind a two-hour watermark; each hour emitted once.
 
     Messages more than two hours behind the latest event time seen are dropped, and
-    hours still open when the topic is drained are not emitted yet.
+    hours still open when the topic is drained are not emitted yet.  Messages dated more
+    than a day after they were published are left out of the counts.
     """
-    parsed = agg.parsed_stream(spark, message_log_topic(data_dir), max_per_trigger=1)
+    stream = message_log_topic(data_dir).stream(spark, max_files_per_trigger=1).withColumnRenamed("timestamp", "publish_time")
+    parsed = decode_messages(stream, keep=["publish_time"])
     out = drain_to_table(spark, "watermarked", agg.hourly_counts_watermarked(parsed), mode="append")
     return out.select(F.col("w.start").alias("hour"), "messages",
                       _mean("delay_sum", "delay_n").alias("mean_delay"))

@@ -148,29 +148,22 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     return points.withColumn("cluster", _nearest(centers)["k"])
 
 
-def _weighted_means(assigned: DataFrame, prefix: str = "") -> DataFrame:
-    return assigned.groupBy("cluster").agg(
-        (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias(f"{prefix}lat"),
-        (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias(f"{prefix}lon"),
-        F.sum("w").cast("long").alias("members"))
+def _farthest_points(points: DataFrame, centers: list[tuple[float, float]], n: int) -> list[tuple[float, float]]:
+    """The ``n`` points farthest from their nearest center (a top-n, used to fill empty clusters)."""
+    rows = (points.select("lat", "lon", _nearest(centers)["d"].alias("d"))
+            .orderBy(F.desc("d"), "lat", "lon").limit(n).collect())
+    return [(float(r["lat"]), float(r["lon"])) for r in rows]
 
 
-def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float]:
-    """The point farthest from its nearest center (a top-1, used to reseed an empty cluster)."""
-    row = (points.select("lat", "lon", _nearest(centers)["d"].alias("d"))
-           .orderBy(F.col("d").desc()).limit(1).collect()[0])
-    return float(row["lat"]), float(row["lon"])
-
-
-def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 300) -> DataFrame:
+def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Eight incident hotspots that are a k-means fixed point.
 
     Rows are reduced to distinct positions weighted by their row counts, which
     leaves the k-means objective unchanged.  Seeds come from Spark ML's weighted
     k-means|| ; Lloyd iterations then run as DataFrame aggregations (centers as
-    literals, one map-side-combined weighted mean per cluster) until no center
-    moves.  Centers are kept sorted by (lat, lon), so the final numbering is the
-    one the assignment used.
+    literals, one map-side-combined weighted mean per cluster) until no position
+    changes its cluster.  Empty clusters are filled at once with the positions
+    farthest from any center.  Clusters are numbered by (lat, lon) of their center.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -184,18 +177,24 @@ def incident_hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_i
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=min(k, distinct), seed=seed, maxIter=60, tol=0.0, weightCol="w",
                    initMode="k-means||").fit(vec)
-    centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    for _ in range(max_iter):
-        stats = _weighted_means(_assign(points, centers)).collect()
-        new = sorted((float(r["lat"]), float(r["lon"])) for r in stats)
-        if len(new) < len(centers):
-            new = sorted(new + [_farthest_point(points, centers)])
-        if all(abs(a[0] - b[0]) <= 1e-12 and abs(a[1] - b[1]) <= 1e-12 for a, b in zip(new, centers)):
-            centers = new
+    centers = sorted({(float(c[0]), float(c[1])) for c in model.clusterCenters()})
+    before, k = None, min(k, distinct)
+    while True:
+        moved = F.lit(True) if before is None else _nearest(before)["k"] != F.col("cluster")
+        stats = (_assign(points, centers).groupBy("cluster")
+                 .agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
+                      (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),
+                      F.sum("w").cast("long").alias("members"), F.max(moved).alias("moved")).collect())
+        if len(stats) == k and not any(r["moved"] for r in stats):
             break
-        centers = new
-    final = _weighted_means(_assign(points, centers), prefix="center_")
-    return final.select(F.col("cluster").cast("int"), "center_lat", "center_lon", "members")
+        before = centers
+        centers = [(float(r["center_lat"]), float(r["center_lon"])) for r in sorted(stats, key=lambda r: r["cluster"])]
+        if len(centers) < k:
+            centers, before = centers + _farthest_points(points, centers, k - len(centers)), None
+    points.unpersist()
+    rows = sorted((float(r["center_lat"]), float(r["center_lon"]), r["members"]) for r in stats)
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "cluster INT, center_lat DOUBLE, center_lon DOUBLE, members BIGINT")
 
 
 def severe_delay_features(facts: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -222,23 +221,21 @@ def holdout_split(data: DataFrame, holdout: float = 0.2, seed: int = 11) -> tupl
     return data.where(bucket >= cut), data.where(bucket < cut)
 
 
-def fit_severe_delay_model(features: DataFrame):
+def fit_severe_delay_model(features: DataFrame, label_features: int = 1024):
     """Fit the severe-delay model on rows from :func:`severe_delay_features`; returns a PipelineModel.
 
-    Ten L-BFGS iterations: at sf0.1 the held-out AUC was the same (0.638) after 8,
-    12 and 20 iterations, so more iterations only cost time.
+    Labels are free text, so they are hashed into ``label_features`` columns: neither the
+    model nor the driver grows with them.  The fit runs until it converges.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
 
     numeric = [c for c in features.columns if c in WEATHER_COLUMNS or c.endswith("_missing")] + ["hour"]
     stages = [
-        StringIndexer(inputCols=["incident_key", "direction_key"], outputCols=["inc_i", "dir_i"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["inc_i", "dir_i"], outputCols=["inc_v", "dir_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + ["inc_v", "dir_v"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=10, regParam=0.001),
+        FeatureHasher(inputCols=["incident_key", "direction_key"], outputCol="labels", numFeatures=label_features),
+        VectorAssembler(inputCols=numeric + ["labels"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.001),
     ]
     train = features.persist()
     try:

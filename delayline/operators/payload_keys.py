@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from delayline.functions.codec import payload_text
+from delayline.functions.codec import payload_text, single_object
 from delayline.functions.udfs import ship_by_value
 from delayline.schema import FACT_COLUMNS
 
@@ -47,15 +47,10 @@ def object_keys(texts: pd.Series) -> pd.Series:
     return texts.map(_keys)
 
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
-_ANY_ELEMENTS = T.ArrayType(T.StructType([]))  # parse and discard: only the element count matters
-
-
 def key_census(messages: DataFrame) -> DataFrame:
     """Messages per top-level key (each message once per key) and whether the key is a fact field."""
     text = payload_text(F.col("value"))
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ANY_ELEMENTS, STRICT_JSON)
-    one_object = F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
+    one_object = single_object(text).isNotNull()
     checked = messages.select(text.alias("text"), one_object.alias("one")).select(
         "text", "one", F.when(F.col("one"), F.array_distinct(F.json_object_keys("text"))).alias("spark_keys"))
     # Python sees text only where Spark could not list the keys of a valid object; NULL elsewhere.

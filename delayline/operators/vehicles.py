@@ -116,18 +116,21 @@ def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7, chunk_us: int
     probes are computed per (vehicle, hour) chunk and carried across chunks through
     one row per chunk, so no task holds more than an hour of one vehicle.  A probe
     sorts after points at the same time, so points exactly one window back drop out.
+    Infinite delays, and those of 1e29 minutes or more, have no part in the mean.
     """
     width = window_days * DAY_US
+    # Decimal sums are exact, so the difference of two running sums holds nothing from outside the window.
+    exact = value_or_null("delay").try_cast("decimal(38,9)")
+    zero = F.lit(0).cast("decimal(38,9)")
     points = (facts.where(F.col("vehicle").isNotNull() & F.col("timestamp").isNotNull())
               .groupBy("vehicle", "timestamp")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(value_or_null("delay")).alias("s"),
-                   F.count(value_or_null("delay")).alias("k"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(exact).alias("s"), F.count(exact).alias("k"))
               .withColumn("ref", ntz_micros("timestamp")))
     own = points.select("vehicle", F.col("ref").alias("t"), F.lit(0).alias("kind"), "ref", "timestamp", "n",
-                        F.coalesce("s", F.lit(0.0)).alias("s"), "k")
+                        F.coalesce("s", zero).alias("s"), "k")
     probe = points.select("vehicle", (F.col("ref") - F.lit(width)).alias("t"), F.lit(1).alias("kind"), "ref",
                           F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-                          F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("k"))
+                          F.lit(0).cast("long").alias("n"), zero.alias("s"), F.lit(0).cast("long").alias("k"))
     events = own.unionByName(probe).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)).cast("long"))
     w_in = (Window.partitionBy("vehicle", "chunk").orderBy("t", "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -139,7 +142,7 @@ def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7, chunk_us: int
     totals = running.groupBy("vehicle", "chunk").agg(last.alias("tot"))
     w_c = Window.partitionBy("vehicle").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select("vehicle", "chunk", F.coalesce(F.sum("tot.rn").over(w_c), F.lit(0)).alias("cn"),
-                          F.coalesce(F.sum("tot.rs").over(w_c), F.lit(0.0)).alias("cs"),
+                          F.coalesce(F.sum("tot.rs").over(w_c), zero).alias("cs"),
                           F.coalesce(F.sum("tot.rk").over(w_c), F.lit(0)).alias("ck"))
     sums = running.join(carry, ["vehicle", "chunk"]).select(
         "vehicle", "kind", "ref", "timestamp", (F.col("rn") + F.col("cn")).alias("S_n"),
@@ -153,7 +156,7 @@ def vehicle_rolling_delay(facts: DataFrame, window_days: int = 7, chunk_us: int
         F.max(F.when(at, F.col("S_k"))).alias("S_k"), F.max(F.when(bt, F.col("S_k"))).alias("B_k"))
     k = F.col("S_k") - F.col("B_k")
     return paired.select("vehicle", "timestamp", (F.col("S_n") - F.col("B_n")).cast("long").alias("window_incidents"),
-                         F.when(k > 0, (F.col("S_s") - F.col("B_s")) / k).alias("window_mean_delay"))
+                         F.when(k > 0, (F.col("S_s") - F.col("B_s")).cast("double") / k).alias("window_mean_delay"))
 
 
 VEHICLE_ROLLING_DELAY_SQL = """

@@ -24,6 +24,14 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delay_facts")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds data files; errors other than absence are raised."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
 def read_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table the ingest job appends to."""
     return read_table(spark, data_dir, "served_rows")

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delayline.sources.tables import folder_exists
 from delayline.schema import ENVELOPE_SCHEMA
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
@@ -103,12 +104,9 @@ class FileTopic:
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
         """Per partition, the offset the next message gets (one row per partition)."""
-        try:
-            current = self.read(spark)
-            current.schema  # resolves the listing; fails when the folder does not exist yet
-        except Exception:
+        if not folder_exists(spark, self.path):
             return spark.createDataFrame([], "partition INT, next_offset BIGINT")
-        return current.where(F.col("topic") == self.name).groupBy("partition").agg(
+        return self.read(spark).where(F.col("topic") == self.name).groupBy("partition").agg(
             (F.max("offset") + 1).alias("next_offset"))
 
     def append(self, messages: DataFrame, staging_dir: str, stable_input: bool = False) -> DataFrame:

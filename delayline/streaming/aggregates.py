@@ -78,9 +78,21 @@ def vehicle_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
                            .alias("s"), "messages", "total_delay")
 
 
-def hourly_counts_watermarked(parsed: DataFrame, delay_threshold: str = "2 hours") -> DataFrame:
-    """Hourly counts closed behind a watermark: each hour is emitted once, later messages dropped."""
-    return (parsed.where(F.col("timestamp").isNotNull())
+MOST_AHEAD = "1 day"
+
+
+def is_ahead(most_ahead: str = MOST_AHEAD):
+    """True for a message whose time lies more than ``most_ahead`` after it was published (``publish_time``)."""
+    return F.coalesce(F.col("timestamp") > F.col("publish_time") + F.expr(f"INTERVAL {most_ahead}"), F.lit(False))
+
+
+def hourly_counts_watermarked(parsed: DataFrame, delay_threshold: str = "2 hours", most_ahead: str = MOST_AHEAD) -> DataFrame:
+    """Hourly counts closed behind a watermark: each hour is emitted once, later messages dropped.
+
+    Messages with impossible future times (see :func:`is_ahead`) don't count: one of them would
+    move the watermark past all others.
+    """
+    return (parsed.where(F.col("timestamp").isNotNull() & ~is_ahead(most_ahead))
             .withWatermark("timestamp", delay_threshold)
             .groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(value_or_null("delay")).alias("delay_sum"),
@@ -124,14 +136,15 @@ def write_state(aggregate: DataFrame, path: str, checkpoint: str, mode: str = "c
     folder; a reader takes the newest folder whose write committed, so a failure
     mid-write never exposes a partial result, and a replayed batch rewrites its
     own version.  Versions this query replaced during the same run are removed.
-    Append mode adds each trigger's closed rows to ``path``.
+    Append mode adds each trigger's closed rows to ``path`` under the batch's own
+    folder, so a replayed batch replaces its rows.
     """
     spark = aggregate.sparkSession
     written: list[int] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if mode != "complete":
-            batch.write.mode("append").parquet(path)
+            batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
             return
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={batch_id}")
         fs, _ = _fs(spark, path)

@@ -121,8 +121,9 @@ def test_vehicle_sessions(spark, odd_dir):
 
 
 def test_watermarked_hours_are_emitted_once(spark, odd_dir):
-    out = drain_to_table(spark, "t-wm", agg.hourly_counts_watermarked(
-        agg.parsed_stream(spark, _topic(spark, odd_dir), max_per_trigger=1)), mode="append")
+    stream = _topic(spark, odd_dir).stream(spark, max_files_per_trigger=1).withColumnRenamed("timestamp", "publish_time")
+    parsed = decode_messages(stream, keep=["publish_time"])
+    out = drain_to_table(spark, "t-wm", agg.hourly_counts_watermarked(parsed), mode="append")
     rows = out.select(F.unix_micros("w.start").alias("h"), "messages").collect()
     hours = [r["h"] for r in rows]
     assert len(hours) == len(set(hours)) and len(hours) > 0
