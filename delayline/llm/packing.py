@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,13 @@ from tokenizers import Tokenizer
 
 from delayline.llm.common import arrow_schema, documents, text_of, written
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Valid for tokenizers that split at white space and drop it.  The cache is emptied when full.
+    Valid for tokenizers that split at white space and drop it.  A full cache loses its older half.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,13 +44,20 @@ class WordEncoder:
         except KeyError:
             new = [w for w in dict.fromkeys(words) if w not in known]
             if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
+                for word in list(islice(known, len(known) // 2)):
+                    del known[word]
+                new = [w for w in dict.fromkeys(words) if w not in known]
             found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
             return b"".join([known[w] for w in words])
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per process, so that a worker keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """First pass: each document's ids (``ids``, bytes) and their place in its partition (``part``, ``start``)."""
@@ -58,7 +66,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_colum
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, at = WordEncoder(tokenizer_path), 0
+        encoder, at = word_encoder(tokenizer_path), 0
         for batch in batches:
             ids = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
             lengths = [len(x) // 4 for x in ids]
