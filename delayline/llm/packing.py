@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from delayline.llm.common import arrow_schema, documents, text_of, written
+from delayline.llm.common import arrow_schema, documents, small_batches, text_of, written
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+BATCH_BYTES = 2 << 20
 
 
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Valid for tokenizers that split at white space and drop it.  A full cache loses its older half.
+    Valid for tokenizers that lower the case, split at white space and drop it.  A full cache loses its older half.
     """
 
     def __init__(self, path: str) -> None:
@@ -37,20 +38,26 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        known = self.ids
+        words, known = text.lower().split(), self.ids
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if len(known) + len(new) > CACHED_WORDS:
-                for word in list(islice(known, len(known) // 2)):
-                    del known[word]
-                new = [w for w in dict.fromkeys(words) if w not in known]
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+            self.learn([w for w in dict.fromkeys(words) if w not in known], words)
             return b"".join([known[w] for w in words])
 
+    def learn(self, new: list[bytes], words: list[bytes]) -> None:
+        """Encode new words; a full stop or comma after a letter is a token of its own."""
+        known = self.ids
+        if len(known) + 2 * len(new) > CACHED_WORDS:
+            for word in list(islice(known, len(known) // 2)):
+                del known[word]
+            new = [w for w in dict.fromkeys(words) if w not in known]
+        bare = {w: w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w for w in new}
+        missing = [w for w in dict.fromkeys([*bare.values(), b".", b","]) if w not in known]
+        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found, strict=True))
+        known.update((w, known[b] + known[w[-1:]]) for w, b in bare.items() if b != w)
+
 
 @lru_cache(1)
 def word_encoder(path: str) -> WordEncoder:
@@ -67,7 +74,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_colum
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, at = word_encoder(tokenizer_path), 0
-        for batch in batches:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
             lengths = [len(x) // 4 for x in ids]
             starts = list(accumulate(lengths, initial=at))
@@ -86,7 +93,7 @@ def cut(stream: DataFrame, length: int) -> DataFrame:
     out, schema = arrow_schema("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "ids", BATCH_BYTES):
             rows = []
             for part, doc, start, tokens, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 place, done = before[part] + start, 0
