@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.functions.codec import payload_text, to_epoch_seconds
-from delayline.operators import codec_checks
+from delayline.functions.codec import decode_messages, payload_text, to_epoch_seconds
+from delayline.operators import codec_checks, curation
 from delayline.plans import ingest, publish
-from delayline.schema import FACT_SCHEMA
+from delayline.schema import FACT_FILE_SCHEMA, FACT_SCHEMA, POSITION_COLUMNS
 from delayline.session import new_workspace
 from delayline.sources.serving import ParquetTable
-from delayline.sources.tables import read_facts, read_ledger
+from delayline.sources.tables import read_facts, read_ledger, read_messages
 from delayline.sources.topic import FileTopic
 
 TOPIC_NAME = "ingestion_data"
@@ -115,3 +115,27 @@ def publish_and_ingest(spark: SparkSession, facts: DataFrame, stable_input: bool
 def publish_and_ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run fact file to topic to typed stream to serving table and return the landed rows."""
     return publish_and_ingest(spark, read_facts(spark, data_dir))
+
+
+def publish_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the publisher safely: send only the facts that the topic doesn't hold yet; returns the new messages."""
+    ws, log = new_workspace(spark, "publish-missing"), message_log_topic(data_dir)
+    last = log.end_offsets(spark).agg(F.max("partition")).first()[0]
+    topic = FileTopic(f"{ws}/topic", TOPIC_NAME, partitions=(last or 0) + 1)
+    missing = publish.missing_facts(read_facts(spark, data_dir), log.read(spark))
+    topic.append(publish.to_messages(missing), staging_dir=ws, after=log)
+    return decode_messages(topic.read(spark), keep=POSITION_COLUMNS)
+
+
+def recover_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land messages whose fields the typed parse lost, after repair, in a table of their own."""
+    table = ParquetTable(f"{new_workspace(spark, 'recover')}/recovered")
+    table.append(curation.recovered_messages(read_messages(spark, data_dir)))
+    return table.read(spark, ingest.POSITIONED_SCHEMA)
+
+
+def curate_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned fact table that dashboards and models read."""
+    table = ParquetTable(f"{new_workspace(spark, 'curate')}/facts")
+    table.append(curation.curated_facts(read_facts(spark, data_dir)))
+    return table.read(spark, FACT_FILE_SCHEMA)

@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from delayline.functions.codec import encode_value, payload_column
+from delayline.functions.codec import encode_value, parse_record, payload_column, payload_text
+from delayline.functions.measures import value_or_null
+from delayline.functions.timefn import instant_seconds, ntz_to_instant_seconds
 from delayline.operators.topic_audit import delivery_report
-from delayline.schema import FACT_COLUMNS
+from delayline.schema import DOUBLE_COLUMNS, FACT_COLUMNS, FACT_FIELDS
 from delayline.sources.serving import ParquetTable
 from delayline.sources.topic import FileTopic, KafkaTopic
 
 REJECT_REASON = "payload larger than max_bytes"
+COPIES_AT_ONCE = 100_000
 
 
 def encode_fact_payloads(facts: DataFrame) -> DataFrame:
@@ -93,3 +97,27 @@ def publish_routed(facts: DataFrame, max_bytes: int, topic: FileTopic | KafkaTop
         topic.append(messages, staging_dir=workspace, stable_input=True)
     rejects.append(routed.where(F.col("route") == "rejected"))
     return routed
+
+
+def missing_facts(facts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Fact rows that ``messages`` don't hold yet, each as often as it is missing.
+
+    Both sides are counted by all 14 fields in one aggregate: times in whole seconds, NaN like NULL, and
+    vehicles also where they were sent as floats.  Messages that aren't one JSON object match nothing.
+    """
+    schema = T.StructType([T.StructField(n, T.DoubleType() if n == "vehicle" else t) for n, t in FACT_FIELDS])
+    record = parse_record(payload_text(F.col("value")), schema)
+    sent = messages.select(F.inline(F.array_compact(F.array(record))))
+    vehicle = F.col("vehicle")
+    whole = F.when((vehicle == F.floor(vehicle)) & vehicle.between(-2**31, 2**31 - 1), vehicle.cast("int"))
+    sent = sent.withColumn("vehicle", whole).withColumn("timestamp", F.timestamp_seconds(instant_seconds("timestamp")))
+    facts = facts.withColumn("timestamp", ntz_to_instant_seconds("timestamp"))
+
+    def counted(rows: DataFrame, n: int) -> DataFrame:
+        return rows.select(*(value_or_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in FACT_COLUMNS), F.lit(n).alias("n"))
+
+    missing = counted(facts, 1).unionByName(counted(sent, -1)).groupBy(*FACT_COLUMNS).agg(F.sum("n").alias("n")).where("n > 0")
+    # Copies are made in blocks, so that no row ever holds an array as long as a large group.
+    blocks = missing.select("*", F.explode(F.expr(f"sequence(0L, (n - 1) div {COPIES_AT_ONCE})")).alias("block"))
+    return blocks.select(*FACT_COLUMNS, F.explode(F.expr(
+        f"sequence(1L, least({COPIES_AT_ONCE}L, n - block * {COPIES_AT_ONCE}))")).alias("copy")).drop("copy")

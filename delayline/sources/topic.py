@@ -109,7 +109,8 @@ class FileTopic:
         return self.read(spark).where(F.col("topic") == self.name).groupBy("partition").agg(
             (F.max("offset") + 1).alias("next_offset"))
 
-    def append(self, messages: DataFrame, staging_dir: str, stable_input: bool = False) -> DataFrame:
+    def append(self, messages: DataFrame, staging_dir: str, stable_input: bool = False,
+               after: FileTopic | None = None) -> DataFrame:
         """Publish ``key``/``value`` rows; returns the published envelope rows (lazily re-read).
 
         Each task's rows go to partition ``task % partitions``; offsets continue
@@ -117,7 +118,8 @@ class FileTopic:
         The rows are staged once with their task and position, which fixes them
         under retries.  ``stable_input=True`` skips the staging copy for inputs
         that recompute to the same rows per task (a Parquet scan and projections
-        of it): a counting pass then gives the per-task counts.
+        of it): a counting pass then gives the per-task counts.  ``after`` names an
+        earlier, closed log of the same topic whose offsets this one continues.
         """
         spark = messages.sparkSession
         tagged = messages.select("key", "value", F.spark_partition_id().alias("__task"),
@@ -135,6 +137,8 @@ class FileTopic:
         w = Window.partitionBy("partition").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
         starts = counts.select("partition", "__task", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__before"))
         ends = self.end_offsets(spark)
+        if after is not None:
+            ends = ends.unionByName(after.end_offsets(spark)).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
         starts = (starts.join(ends, "partition", "left")
                   .select("partition", "__task",
                           (F.coalesce("next_offset", F.lit(0)) + F.col("__before")).alias("__base")))
