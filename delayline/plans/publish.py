@@ -70,10 +70,9 @@ def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspa
     if published is None:
         report = facts.agg(F.count(F.lit(1)).alias("messages")).select(F.lit(topic.name).alias("topic"), "messages")
     else:
-        stamped = published.withColumn("timestamp", F.current_timestamp())
         sizes = published.groupBy("topic", "partition").agg(
             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"))
-        report = delivery_report(stamped).join(sizes, ["topic", "partition"])
+        report = delivery_report(published).join(sizes, ["topic", "partition"])
     report.write.mode("overwrite").parquet(f"{workspace}/delivery_report")
     return published
 

@@ -14,6 +14,7 @@ one writer at a time; it is not a broker.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
@@ -142,14 +143,15 @@ class FileTopic:
         starts = (starts.join(ends, "partition", "left")
                   .select("partition", "__task",
                           (F.coalesce("next_offset", F.lit(0)) + F.col("__before")).alias("__base")))
+        now = dt.datetime.now(dt.timezone.utc)  # fixed here, so that reading the rows again gives the times written
         # One row per task: a proven small side.  A broadcast join keeps the big side's
         # task layout, so positions computed above stay valid.
         published = (staged.join(F.broadcast(starts), ["partition", "__task"])
                      .select("key", "value", F.lit(self.name).alias("topic"), "partition",
                              (F.col("__base") + F.col("__pos")).cast("long").alias("offset"),
-                             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")))
+                             F.lit(now).alias("timestamp"), F.lit(0).alias("timestampType")))
         published.write.mode("append").parquet(self.path)
-        return published.drop("timestamp")
+        return published
 
 
 def replay_topic(spark: SparkSession, topic: FileTopic | KafkaTopic, start: int | dict | None = None,

@@ -70,6 +70,8 @@ def test_publish_assigns_gapless_offsets_and_parses_back(spark, odd_dir):
     report = spark.read.parquet(f"{ws}/delivery_report")
     assert report.agg(F.sum("messages")).collect()[0][0] == n
     assert report.agg(F.min("bytes")).collect()[0][0] > 0
+    first = msgs.agg(F.min("timestamp")).first()[0]
+    assert {(r["first_publish"], r["last_publish"]) for r in report.collect()} == {(first, first)}
 
 
 def test_ingest_stream_equals_batch_decode_over_many_batches(spark, odd_dir):
