@@ -217,7 +217,8 @@ def learn_vocabulary(counts: DataFrame, n_texts: int) -> tuple[Vocabulary, DataF
     total = n_common + n_rare + np.where(np.arange(CLASSES) > COMMON, UNSEEN, 0)
     within = np.where(np.arange(CLASSES) > COMMON, np.log10((DISCOUNT * v_rare + UNSEEN) / (n_rare + UNSEEN)), 0)
     known = Vocabulary(tokens + n_texts, types + (n_texts > 0), common, total / total.sum(), np.log10(n_common + UNSEEN), within)
-    gains = rare.join(by_class.select("class", F.col("types").alias("v")), "class").select(
+    sizes = F.broadcast(by_class.select("class", F.col("types").alias("v")))  # RARE rows at most
+    gains = rare.join(sizes, "class").select(
         "word", F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("base_gain"),
         F.log10((F.col("n") - DISCOUNT) / (DISCOUNT * F.col("v") + UNSEEN)).alias("gain"))
     return known, gains
