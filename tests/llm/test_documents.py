@@ -89,6 +89,23 @@ def test_repeated_passages_keep_one_occurrence(spark):
     assert sorted((r["doc_id"], r["line"], r["removed"]) for r in got) == [(10, 1, False), (11, 0, True), (12, 1, True)]
 
 
+def test_repeated_passages_are_found_across_line_breaks(spark):
+    shared = prose(7, 60).split()
+    wrapped = "\n".join(" ".join(shared[i:i + 9]) for i in range(0, 60, 9))
+    texts = [f"{prose(50, 80)} {' '.join(shared)} {prose(51, 80)}", wrapped, prose(52, 200), " ".join(["same"] * 200)]
+    got = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r["doc_id"], r["removed"]) for r in got if r["doc_id"] != 3} == {(0, False), (1, True)}
+    for r in got:
+        words = [w for line in texts[r["doc_id"]].split("\n")[r["line"]:] for w in line.split()][r["word"]:][:r["words"]]
+        assert " ".join(words) in " ".join(shared) or set(words) == {"same"}
+
+
+def test_equal_windows_of_a_text_never_overlap():
+    codes = np.tile(np.arange(1, 4, dtype=np.uint64), 100)
+    at, keys = passages.chosen_windows(codes, np.zeros(300, int), 25)
+    assert len(at) > 5 and all(np.diff(np.sort(at[keys == k])).min(initial=99) >= 25 for k in set(keys))
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     items = [prose(20 + i, 30) for i in range(3)]
     hidden = items[1].split()
