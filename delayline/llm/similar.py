@@ -1,8 +1,9 @@
 """Groups of similar texts: banded signatures propose pairs, exact similarity confirms them.
 
 Texts with the same shingles are one node from the start.  Nodes that share a band's key are compared
-with two members of that band's bucket, chosen anew for every band, so the work stays linear however
-large a bucket is.  Exact similarity is computed only for pairs that would still join two groups.
+with two members of that band's bucket first, chosen anew for every band, which joins most groups in
+linear work.  In buckets that still hold several groups, all members are then compared block by block.
+Exact similarity is computed only for pairs that would still join two groups.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from delayline.llm.common import arrow_schema, components, small_batches, writte
 SHINGLE_WORDS = 5
 CACHED_WORDS = 300_000
 BATCH_BYTES = 4 << 20
+#: Members of a bucket that are compared with each other in one piece of work, about.
+BLOCK = 512
 _MIX = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -104,13 +107,21 @@ def _signatures(units: DataFrame, shingler: Callable[[], Shingler], sampler: Cal
     return units.mapInArrow(signed, schema)
 
 
-def _candidates(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs (``a``, ``b``, ``guess``) of nodes that share a bucket with a guessed similarity of ``least`` or more."""
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key"))
+
+
+def _candidates(nodes: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Likely pairs of every bucket's members with two of them, and the buckets with more pairs (``band``, ``key``).
+
+    Pairs (``a``, ``b``, ``guess``) have a guessed similarity of ``least`` or more.
+    """
     out, schema = arrow_schema("a long, b long, guess double")
-    members = nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key"))
+    members = _members(nodes)
     pick = F.struct(F.xxhash64("node", "band"), "node", "sketch")
-    chosen = members.groupBy("band", "key").agg(F.min(pick).alias("x"), F.max(pick).alias("y")).filter("x.node <> y.node")
-    chosen = written(chosen.select("band", "key", F.explode(F.array("x", "y")).alias("one")), "buckets")
+    chosen = members.groupBy("band", "key").agg(F.min(pick).alias("x"), F.max(pick).alias("y"), F.count("*").alias("size")).filter("size > 1")
+    buckets = written(chosen, "buckets")
+    chosen = buckets.select("band", "key", F.explode(F.array("x", "y")).alias("one"))
 
     def guessed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +135,40 @@ def _candidates(nodes: DataFrame, least: float) -> DataFrame:
     pairs = members.join(chosen, ["band", "key"]).filter("node <> one.node").select(
         F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"),
         F.col("sketch").alias("x"), F.col("one.sketch").alias("y"))
-    return pairs.mapInArrow(guessed, schema).groupBy("a", "b").agg(F.max("guess").alias("guess"))
+    pairs = pairs.mapInArrow(guessed, schema).groupBy("a", "b").agg(F.max("guess").alias("guess"))
+    return pairs, buckets.filter("size > 3").select("band", "key")
+
+
+def _remaining(nodes: DataFrame, buckets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """All likely pairs (``a``, ``b``, ``guess``) that share one of the ``buckets`` but no group yet."""
+    out, schema = arrow_schema("a long, b long, guess double")
+    members = _members(nodes).join(buckets, ["band", "key"]).join(groups, "node", "left")
+    members = written(members.withColumn("component", F.coalesce("component", "node")), "members")
+    mixed = (members.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+             .filter("x <> y").select("band", "key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    placed = members.join(written(mixed, "mixed"), ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = (placed.groupBy("band", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+             .agg(F.collect_list(F.struct("node", "component", "block", "sketch")).alias("m"))
+             .select((F.col("i") == F.col("j")).alias("alone"), *(F.col(f"m.{c}").alias(c) for c in ("node", "component", "block", "sketch"))))
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                node, component, block = (batch[c][row].values.to_numpy() for c in ("node", "component", "block"))
+                sketch = np.frombuffer(b"".join(batch["sketch"][row].as_py()), np.uint8).reshape(len(node), -1)
+                alone, found = batch["alone"][row].as_py(), []
+                for k in range(len(node) - 1):
+                    apart = component[k + 1:] != component[k]
+                    at = np.flatnonzero(apart if alone else apart & (block[k + 1:] != block[k])) + k + 1
+                    guess = (sketch[at] == sketch[k]).mean(1)
+                    near = guess >= least
+                    if near.any():
+                        found.append((np.minimum(node[at[near]], node[k]), np.maximum(node[at[near]], node[k]), guess[near]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], schema=out)
+
+    return cells.mapInArrow(compared, schema).groupBy("a", "b").agg(F.max("guess").alias("guess"))
 
 
 def _vectors(units: DataFrame, leaders: DataFrame, shingler: Callable[[], Shingler]) -> DataFrame:
@@ -159,19 +203,9 @@ def _confirmed(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFr
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(checked, schema)
 
 
-def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler: Callable[[], Sampler], rows: int,
-                   threshold: float) -> DataFrame:
-    """(``unit``, ``node``, ``component``) for every row of ``units`` (``unit``, ``text`` as bytes).
-
-    Units with equal shingles share their node; nodes linked by a similarity of ``threshold`` or more,
-    directly or through others, share their component.  Texts without words are one node.
-    """
-    signed = written(_signatures(units, shingler, sampler, rows), "signatures")
-    nodes = signed.groupBy("node").agg(F.min(F.struct("unit", "bands", "sketch")).alias("one")).select("node", "one.*")
-    pairs = written(_candidates(nodes.filter("bands IS NOT NULL"), threshold - 0.25), "pairs")
-    leaders = signed.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    vectors = written(_vectors(units, leaders.groupBy("node").agg(F.min("unit").alias("unit")), shingler), "vectors")
-    links, groups = None, None
+def _linked(pairs: DataFrame, vectors: DataFrame, threshold: float, links: DataFrame | None = None,
+            groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The links so far with those among ``pairs``, and the groups (``node``, ``component``) they form."""
     for most in (1, 4, None):  # the likeliest partner of every node first, then whatever would still join two groups
         if groups is not None:
             side = [groups.select(F.col("node").alias(s), F.col("component").alias(f"c{s}")) for s in "ab"]
@@ -185,4 +219,28 @@ def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler:
         pairs = pairs.join(chosen, ["a", "b"], "left_anti")
         links = found if links is None else links.unionByName(found)
         groups = written(components(links), "groups")
+    return links, groups
+
+
+def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler: Callable[[], Sampler], rows: int,
+                   threshold: float) -> DataFrame:
+    """(``unit``, ``node``, ``component``) for every row of ``units`` (``unit``, ``text`` as bytes).
+
+    Units with equal shingles share their node; nodes linked by a similarity of ``threshold`` or more,
+    directly or through others, share their component.  Texts without words are one node.
+    """
+    signed = written(_signatures(units, shingler, sampler, rows), "signatures")
+    nodes = signed.groupBy("node").agg(F.min(F.struct("unit", "bands", "sketch")).alias("one")).select("node", "one.*")
+    nodes, least = nodes.filter("bands IS NOT NULL"), threshold - 0.25
+    pairs, crowded = _candidates(nodes, least)
+    pairs = written(pairs, "pairs")
+
+    def vectors_of(pairs: DataFrame) -> DataFrame:
+        leaders = signed.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+        return written(_vectors(units, leaders.groupBy("node").agg(F.min("unit").alias("unit")), shingler), "vectors")
+
+    links, groups = _linked(pairs, vectors_of(pairs), threshold)
+    rest = written(_remaining(nodes, crowded, groups, least).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        links, groups = _linked(rest, vectors_of(rest), threshold, links, groups)
     return signed.select("unit", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -74,6 +74,13 @@ def test_near_duplicates_link_changed_copies_only(spark):
     assert sum(r["kept"] for r in got.values()) == len({r["group_id"] for r in got.values()})
 
 
+def test_close_pairs_are_found_among_many_texts_on_one_template(spark):
+    template = prose(60, 280)
+    texts = [f"{template} {prose(1000 + i // 2, 30)} {prose(2000 + i, 30)}" for i in range(300)]
+    got = near_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["group_id"] for r in got} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_weighted_samples_agree_as_often_as_sets_are_similar():
     sampler, shingle = near_dedup.WeightedSampler(), near_dedup.Shingler({}, 50)
     words = prose(6, 4000).split()
