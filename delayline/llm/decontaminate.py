@@ -36,12 +36,39 @@ def seeds(words: Column) -> Column:
     return F.get(F.transform(F.array(words), lambda w: F.concat(*(under(w, n, m) for n, m in enumerate(MASKS)))), F.lit(0))
 
 
+def best_stretch(agrees: Column, threshold: float, least_words: int) -> Column:
+    """(``score``, ``words``, ``agreeing``) of the best stretch in an array of ones and zeros.
+
+    A stretch has at least ``least_words`` elements, or all if there are fewer.  It scores by how many ones
+    it has above the share ``threshold``, so one that reaches the threshold is found wherever it lies.
+    """
+    def prefix(at: Column, ones: Column) -> Column:
+        return F.struct((ones - threshold * at).alias("value"), at.alias("at"), ones.alias("ones"))
+
+    def step(state: Column, agrees: Column, least: Column) -> Column:
+        # One element further: the lowest prefix that leaves enough elements, then the stretch from there.
+        at, start = state["at"] + 1, state["at"] + 1 - least
+        ones = state["ones"] + F.get(agrees, state["at"])
+        behind = state["behind"] + F.when(start > 0, F.get(agrees, start - 1)).otherwise(0)
+        low = F.when(start > 0, F.least(state["low"], prefix(start, behind))).otherwise(state["low"])
+        score = F.struct((ones - threshold * at - low["value"]).alias("score"), (at - low["at"]).alias("words"), (ones - low["ones"]).alias("agreeing"))
+        return F.struct(at.alias("at"), ones.alias("ones"), behind.alias("behind"), low.alias("low"),
+                        F.when(start >= 0, F.greatest(state["best"], score)).otherwise(state["best"]).alias("best"))
+
+    zero = F.lit(0)
+    none = F.struct(F.lit(-1e9).alias("score"), F.lit(1).alias("words"), zero.alias("agreeing"))
+    begin = F.struct(zero.alias("at"), zero.alias("ones"), zero.alias("behind"),
+                     F.struct(F.lit(0.0).alias("value"), zero.alias("at"), zero.alias("ones")).alias("low"), none.alias("best"))
+    return F.get(F.transform(F.array(agrees), lambda a: F.aggregate(
+        a, begin, lambda state, _: step(state, a, F.least(F.lit(least_words), F.size(a))), lambda state: state["best"])), F.lit(0))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, least_words: int = LEAST_WORDS,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item or a part of one, one row per document row and item.
 
     Returns ``_row`` (see :func:`identified`), ``doc_id``, ``item_id``, ``words`` compared and the
-    ``similarity``: the share of words that agree, at least ``threshold``, in a stretch of at least
+    ``similarity``: the share of words that agree, at least ``threshold``, in the best stretch of at least
     ``least_words`` words or the whole item if it is shorter.  NULL, empty and very short texts (under
     seven words) match nothing; items that repeat an id are compared one by one and reported once;
     empty tables give no rows.
@@ -55,10 +82,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     span = max(m[-1] for m in MASKS) + 1
     hits = (found.groupBy("_row", "item", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.min("item_at").alias("first"), (F.max("item_at") + span).alias("last")))
-    # The stretch between a diagonal's first and last hit, widened to the least length inside the item.
-    size = F.size("expected")
-    start = F.greatest(F.lit(0), F.least(F.col("first"), size - least_words))
-    end = F.least(size, F.greatest(F.col("last"), start + least_words))
+    # All between a diagonal's first and last hit, and the least length on either side.
+    start = F.greatest(F.lit(0), F.col("first") - least_words)
+    end = F.least(F.size("expected"), F.col("last") + least_words)
     places = (hits.join(items, "item").withColumn("start", start).withColumn("end", end)
               .select("_row", F.struct("item_id", "shift", "start", F.expr("slice(expected, start + 1, end - start)").alias("expected")).alias("hit")))
     places = written(places.groupBy("_row").agg(F.collect_list("hit").alias("hits")), "hits")
@@ -66,14 +92,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     texts = docs.select("_row", F.col(id_column).alias("doc_id"), text_of(docs, text_column).alias("text")).join(places.hint("merge"), "_row")
 
     def agreeing(words: Column, hit: Column) -> Column:
-        pairs = F.transform(hit["expected"], lambda x, i: (F.get(words, hit["shift"] + hit["start"] + i) == x).cast("int"))
-        return F.aggregate(pairs, F.lit(0), lambda total, x: total + F.coalesce(x, F.lit(0)))
+        return F.transform(hit["expected"], lambda x, i: F.coalesce((F.get(words, hit["shift"] + hit["start"] + i) == x).cast("int"), F.lit(0)))
 
     compared = F.get(F.transform(F.array(word_hashes(F.col("text"))), lambda words: F.transform(F.col("hits"), lambda hit: F.struct(
-        hit["item_id"].alias("item_id"), F.size(hit["expected"]).alias("words"),
-        (agreeing(words, hit) / F.size(hit["expected"])).alias("similarity")))), F.lit(0))
+        hit["item_id"].alias("item_id"), best_stretch(agreeing(words, hit), threshold, least_words).alias("best")))), F.lit(0))
+    found = texts.select("_row", "doc_id", F.inline(compared)).select(
+        "_row", "doc_id", "item_id", "best.words", (F.col("best.agreeing") / F.col("best.words")).alias("similarity"))
     best = F.max(F.struct("similarity", "words"))
-    return (texts.select("_row", "doc_id", F.inline(compared)).filter(F.col("similarity") >= threshold)
+    return (found.filter(F.col("similarity") >= threshold)
             .groupBy("_row", "doc_id", "item_id").agg(best.alias("best")).select("_row", "doc_id", "item_id", "best.words", "best.similarity"))
 
 

@@ -123,6 +123,14 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(10, 0), (11, 1)}
 
 
+def test_benchmark_parts_are_found_apart_from_each_other(spark):
+    item = prose(25, 55).split()
+    text = " ".join([*item[:20], *(f"other{i}" for i in range(15)), *item[35:]])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = decontaminate.contaminated(table(spark, [text, prose(26, 90)]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["words"] >= 20, r["similarity"] >= 0.8) for r in got] == [(0, 0, True, True)]
+
+
 def test_licence_families_are_told_apart(spark):
     texts = [*ODD, "Intro\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "All rights reserved.",
              "The licence of the house was under review.", *(prose(30 + i, 50) for i in range(20))]
