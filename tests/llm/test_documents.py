@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -179,6 +180,17 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert all(got[1006 + i] < 0.5 for i in range(len(ODD))) and len(got) == 206 + len(ODD)
 
 
+def test_look_alikes_at_the_edges_of_a_word_are_read_as_letters():
+    # Disguised words made up for this test.
+    grams = Counter()
+    for word in ("stupid", "idiot", "the", "idea", "story", "stone", "tall", "dark", "class", "glass"):
+        padded = f"  {word} "
+        grams.update(padded[i:i + 3] for i in range(len(padded) - 2))
+    restore = toxicity.Restorer(toxicity.CharacterModel(grams))
+    for seen, meant in (("$tupid", "stupid"), ("\"!diot,", "idiot"), ("glas$", "glass"), ("(stupid)", "stupid"), ("stupid!", "stupid")):
+        assert meant in set(restore.readings([seen]))
+
+
 def test_quality_rules_separate_shouting(spark):
     docs, labels = labelled(spark, str.upper)
     got = quality.score_quality(docs, labels, F.col("doc_id") >= 100, "flag").filter("doc_id >= 100").collect()
