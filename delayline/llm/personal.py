@@ -17,6 +17,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,9 @@ DIGIT_WORDS = {
     "9": ("nine", "neun", "neuf", "nueve")}
 AT_WORDS, DOT_WORDS = ("at", "arobase", "arroba"), ("dot", "punkt", "point", "punto")
 
+#: Characters that take no room: soft hyphen, zero-width blanks and joiners, direction marks.
+HIDDEN = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
+
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -112,7 +116,20 @@ def _rules() -> re.Pattern:
         rf"|(?P<dot>{opening}(?:{dot}|\.){closing}|(?<=[a-z0-9])\s{{1,3}}(?:{dot})\s{{1,3}}(?=[a-z0-9]))"
         rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{digit})\b))"
         rf"|(?P<digit>\b(?:{digit})\b)(?:[\s,-]{{1,3}}(?=(?:{digit})\b))?"
-        r"|(?P<hidden>[­​-‏⁠﻿]+)", re.IGNORECASE)
+        rf"|(?P<hidden>[{HIDDEN}]+)", re.IGNORECASE)
+
+
+@lru_cache(1)
+def hints() -> str:
+    """A pattern for Arrow's linear-time search; only texts that match it can hold a disguised identifier."""
+    digit = "|".join(["[0-9]", *(rf"\b{w}\b" for words in DIGIT_WORDS.values() for w in words)])
+    word, at, dot = digit.removeprefix("[0-9]|"), "|".join(AT_WORDS), "|".join(DOT_WORDS)
+    bracketed = r"[\[({<]\s*(?:%s)\s*[\])}>]"
+    any_dot = rf"(?:\.[a-z0-9]|\s+(?:{dot})\s|\s*{bracketed % (dot + '|[.]')})"
+    special = "".join(f"\\x{{{c:X}}}" for c in [*plain_characters(), *map(ord, HIDDEN)])
+    return "|".join([bracketed % f"{at}|@|{dot}|[.]", rf"\s(?:{at}|@)\s+[a-z0-9-]+{any_dot}", rf"@[a-z0-9.-]+\s+(?:{dot})\s",
+                     rf"(?:{digit})\s+(?:{dot})\s+(?:{digit})", rf"\bplus\s+(?:{digit})", rf"(?:{word})[\s,-]+(?:{digit})|[0-9][\s,-]+(?:{word})",
+                     f"[{special}]"])
 
 
 RULES = _rules()
@@ -197,11 +214,11 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            rows = []
-            for data in batch["text"]:
-                text = data.as_py().decode("utf-8", "replace")
+            rows, texts = [], [t.decode("utf-8", "replace") for t in batch["text"].to_pylist()]
+            hinted = pc.match_substring_regex(pa.array(texts, pa.string()), hints(), ignore_case=True).to_pylist()
+            for text, hint in zip(texts, hinted, strict=True):
                 base = identifiers(text)
-                spans = base + disguised(text, base)
+                spans = base + disguised(text, base) if hint else base
                 kinds = [k for _, k, _ in spans]
                 digest = hashlib.sha256(written_spans(base).encode()).hexdigest()
                 rows.append((*(kinds.count(k) for k in range(len(KINDS))), digest, written_spans(spans)))

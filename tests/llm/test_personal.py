@@ -8,10 +8,12 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from delayline.llm.personal import disguised, identifiers, personal_data, written_spans
+from delayline.llm.personal import disguised, hints, identifiers, personal_data, written_spans
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -56,6 +58,7 @@ def test_disguises_are_undone_in_place():
             ("card ４１１１ １１１１ １１１１ １１１１ end", "card", "４１１１ １１１１ １１１１ １１１１"),
             ("Karte vier eins eins eins 1111 1111 1111", "card", "vier eins eins eins 1111 1111 1111")]:
         assert (kind, span) in found(text), text
+        assert pc.match_substring_regex(pa.array([text]), hints(), ignore_case=True)[0].as_py(), text
 
 
 def test_ordinary_texts_hold_nothing():
