@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delayline.functions.timefn import to_epoch_seconds_col
-from delayline.schema import FACT_COLUMNS, FACT_SCHEMA
+from delayline.schema import DOUBLE_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 
 # Text times must be ISO-8601 with an offset (or Z); integers are epoch seconds.  Without an
 # explicit pattern Spark would also accept zone-less text and read it in a session zone.
 ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
+ISO_PATTERNS = [ISO_WITH_OFFSET, ISO_WITH_OFFSET[:-1], ISO_WITH_OFFSET[:-2]]  # +01:00, +0100, +01
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": ISO_WITH_OFFSET}
 STRICT_JSON = {"allowSingleQuotes": "false"}
-CORRUPT = "_corrupt_record"
-
-# Every field read as its JSON text; used to tell a missing key from a rejected value.
-RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FACT_COLUMNS]
-                          + [T.StructField(CORRUPT, T.StringType(), True)])
+CORRUPT, MARK = "_corrupt_record", "\x01"
+LAST_SECOND = 9_223_372_036_854  # that fits a TIMESTAMP
 
 
 def to_epoch_seconds(df: DataFrame, column: str = "timestamp") -> DataFrame:
@@ -47,7 +45,7 @@ def pack_records(df: DataFrame, columns: list[str] | None = None, name: str = "r
 
 def payload_column(columns: list[str] | None = None, time_column: str = "timestamp",
                    time_type: T.DataType | None = None) -> Column:
-    """JSON text of the fact fields with time as epoch seconds and NULL fields kept."""
+    """JSON text of the fact fields with time as epoch seconds and NULL fields kept; infinities are written bare."""
     columns = columns or FACT_COLUMNS
     fields = []
     for c in columns:
@@ -55,7 +53,13 @@ def payload_column(columns: list[str] | None = None, time_column: str = "timesta
             fields.append(to_epoch_seconds_col(c, time_type or T.TimestampNTZType()).alias(c))
         else:
             fields.append(F.col(c))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    doubles = [c for c in columns if c in DOUBLE_COLUMNS]
+    endless = F.lit(False)
+    for c in doubles:
+        endless = endless | F.coalesce(F.abs(F.col(c)) == float("inf"), F.lit(False))
+    # A quote inside a text value is escaped, so the pattern meets keys only.
+    return F.when(endless, F.regexp_replace(text, f'"({"|".join(doubles)})":"(-?Infinity)"', '"$1":$2')).otherwise(text) if doubles else text
 
 
 def encode_json(df: DataFrame, column: str = "payload", time_column: str = "timestamp") -> DataFrame:
@@ -79,24 +83,88 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _mark(text: Column) -> Column:
+    """A value that only this very text gives, so that no text can hold its own mark."""
+    return F.xxhash64(text).cast("string")
+
+
 def single_object(text: Column) -> Column:
     """The text where it is exactly one JSON object, else NULL.
 
-    Spark's parser stops after the first value and so ignores what follows it.  Here the text
-    must be the first of two elements of an array that ends as written.
+    Spark's parser stops after the first value and so ignores what follows it.  Here the text must be the
+    second of three elements of an array, between two marks made from the text itself.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(T.StringType()), STRICT_JSON)
-    return bind(wrapped, lambda w: F.when((F.size(w) == 2) & (F.get(w, F.lit(1)) == "0") & F.get(w, F.lit(0)).startswith("{"), text))
+    mark = F.concat(F.lit('"'), _mark(text), F.lit('"'))
+    wrapped = F.from_json(F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    return bind(wrapped, lambda w: F.when((F.size(w) == 3) & (F.get(w, F.lit(0)) == _mark(text)) & (F.get(w, F.lit(2)) == _mark(text))
+                                          & F.get(w, F.lit(1)).startswith("{"), text))
 
 
-def parse_record(text: Column, schema: T.StructType = FACT_SCHEMA) -> Column:
-    """Parse JSON text into a struct under ``schema`` (permissive, partial results).
+def read_record(text: Column, schema: T.StructType = FACT_SCHEMA) -> Column:
+    """(``record``, ``rejected``): the typed fields, and the names of those whose value their type can't take.
 
-    NULL unless the text is exactly one JSON object: it is read as the first of two elements of an
-    array, since Spark's parser ignores whatever follows the first value.
+    NULL unless the text is exactly one JSON object.  Keys are case-sensitive and the last of equal keys
+    counts.  One parse reads the typed fields between two marks (see :func:`single_object`) and tells
+    whether any value was rejected; only then are the fields looked at one by one.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {**JSON_OPTIONS, **STRICT_JSON})
-    return bind(wrapped, lambda w: F.when(F.size(w) == 2, F.get(w, F.lit(0))))
+    mark = F.concat(F.lit('{"\\u0001":"'), _mark(text), F.lit('"}'))
+    element = T.StructType([*schema.fields, T.StructField(MARK, T.StringType())])
+    whole = T.StructType([T.StructField("a", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())])
+    wrapped = F.concat(F.lit('{"a":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+
+    def read(parsed: Column) -> Column:
+        one = F.get(parsed["a"], F.lit(1))
+        single = (F.size(parsed["a"]) == 3) & one.isNotNull()
+        for end in (0, 2):
+            single = single & (F.get(parsed["a"], F.lit(end))[MARK] == _mark(text))
+        # Spark's parser also takes infinities as text, and times that overflow.
+        unsure = parsed[CORRUPT].isNotNull() | text.rlike(r'"timestamp"\s*:\s*-?[0-9]{13}')
+        for name in doubles:
+            unsure = unsure | F.coalesce(F.abs(one[name]) == float("inf"), F.lit(False))
+        plain = F.struct(F.struct(*(one[f.name].alias(f.name) for f in schema.fields)).alias("record"),
+                         F.array().cast("array<string>").alias("rejected"))
+        return F.when(single, F.when(unsure, _read_singly(text, schema)).otherwise(plain))
+
+    return bind(F.from_json(wrapped, whole, {**JSON_OPTIONS, **STRICT_JSON}), read)
+
+
+def _read_singly(text: Column, schema: T.StructType) -> Column:
+    """:func:`read_record` for one JSON object, from the text of every field's last value."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+    def read(raw: Column) -> Column:
+        fields = F.struct(*(_read_value(text, raw[f.name], f).alias(f.name) for f in schema.fields))
+        return bind(fields, lambda new: F.struct(
+            F.struct(*(new[f.name]["value"].alias(f.name) for f in schema.fields)).alias("record"),
+            F.array_compact(F.array(*(F.when(new[f.name]["rejected"], F.lit(f.name)) for f in schema.fields))).alias("rejected")))
+
+    return bind(F.from_json(text, as_text, STRICT_JSON), read)
+
+
+def _read_value(text: Column, raw: Column, field: T.StructField) -> Column:
+    """(``value``, ``rejected``) of one field, given its last value as text."""
+    if isinstance(field.dataType, T.StringType):
+        return F.struct(raw.alias("value"), F.lit(False).alias("rejected"))
+    quoted = F.regexp_extract(text, rf'(?s).*"{field.name}"\s*:\s*(.)', 1) == '"'
+    integer = ~quoted & raw.rlike(r"\A-?[0-9]+\z")
+    taken = F.lit(False)  # values that a type takes, although nothing can stand for them
+    if isinstance(field.dataType, T.DoubleType):
+        # Spark puts a bare NaN or infinity into quotes when it gives it as text.
+        value = F.when(~quoted | (raw == "NaN"), F.btrim(raw, F.lit('"')).try_cast("double"))
+    elif isinstance(field.dataType, T.TimestampType):
+        seconds = F.when(integer, raw).try_cast("decimal(38,0)")
+        times = [F.when(quoted, F.try_to_timestamp(raw, F.lit(p))) for p in ISO_PATTERNS]
+        value = F.coalesce(F.timestamp_seconds(F.when(seconds.between(-LAST_SECOND, LAST_SECOND), seconds.cast("long"))), *times)
+        taken = integer
+    else:
+        value = F.when(integer, raw.try_cast(field.dataType))
+    return F.struct(value.alias("value"), (raw.isNotNull() & value.isNull() & ~taken).alias("rejected"))
+
+
+def parse_record(text: Column, schema: T.StructType = FACT_SCHEMA) -> Column:
+    """JSON text as a struct under ``schema``: NULL unless it is exactly one object, see :func:`read_record`."""
+    return read_record(text, schema)["record"]
 
 
 def parse_records(df: DataFrame, column: str = "value", schema: T.StructType = FACT_SCHEMA,
@@ -119,21 +187,6 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         *keep, *[F.col(f"__r.{n}").alias(n) for n in FACT_COLUMNS])
 
 
-def raw_fields(text: Column) -> Column:
-    """Each fact field's JSON text (NULL when absent or null) plus the corrupt-record marker."""
-    return F.from_json(single_object(text), RAW_SCHEMA, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_one_object(raw: Column) -> Column:
-    """True when the text parsed as exactly one JSON object (bare NaN and Infinity allowed)."""
-    return raw.isNotNull() & raw[CORRUPT].isNull()
-
-
-def field_rejected(raw: Column, typed: Column, name: str) -> Column:
-    """True when the object holds a non-null value for ``name`` that its type cannot take."""
-    return raw[name].isNotNull() & typed[name].isNull()
-
-
 def bind(value: Column, fn) -> Column:
     """``fn(value)`` with ``value`` evaluated once per row.
 

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from delayline.functions.codec import (
     bind,
     decode_messages,
-    field_rejected,
-    is_one_object,
-    parse_record,
     payload_text,
-    raw_fields,
+    read_record,
 )
 from delayline.functions.timefn import utc_hour
 from delayline.operators import ledger as ledger_ops, producer_log, topic_audit
@@ -79,16 +76,9 @@ def parse_topic_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_mismatches(messages: DataFrame) -> DataFrame:
-    """Per fact field, the messages whose value has a JSON type the schema rejects.
-
-    Each message is parsed once as raw text per field and once typed; a field is
-    rejected when its raw text is present and its typed value is not.
-    """
-    text = payload_text(F.col("value"))
-    both = F.struct(raw_fields(text).alias("raw"), parse_record(text).alias("typed"))
-    flags = bind(both, lambda b: F.struct(*[
-        (is_one_object(b["raw"]) & field_rejected(b["raw"], b["typed"], n)).cast("int").alias(n)
-        for n in FACT_COLUMNS]))
+    """Per fact field, the messages whose value has a JSON type the schema rejects."""
+    flags = bind(read_record(payload_text(F.col("value")))["rejected"], lambda names: F.struct(*[
+        F.array_contains(names, n).cast("int").alias(n) for n in FACT_COLUMNS]))
     wide = messages.select(flags.alias("f")).agg(*[F.sum(f"f.{n}").alias(n) for n in FACT_COLUMNS])
     stack_args = ", ".join(f"'{n}', CAST(coalesce(`{n}`, 0) AS BIGINT)" for n in FACT_COLUMNS)
     return wide.select(F.expr(f"stack({len(FACT_COLUMNS)}, {stack_args}) AS (field, mismatches)"))

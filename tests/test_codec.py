@@ -20,8 +20,11 @@ from delayline.functions.codec import (
     to_epoch_seconds,
 )
 from delayline.functions.timefn import ntz_seconds
+from delayline.jobs.audits import payload_field_mismatches
 from delayline.operators.codec_checks import round_trip_mismatches
-from delayline.schema import FACT_COLUMNS
+from delayline.operators.payload_keys import key_census
+from delayline.plans.ingest import routed_record
+from delayline.schema import FACT_COLUMNS, FACT_SCHEMA
 from delayline.sources.tables import read_facts, read_messages
 from tests import brute
 
@@ -68,6 +71,16 @@ DECODING_CASES = [
     (b'{"timestamp":"2024-01-01","delay":1}', {"delay": 1.0}),
     (b'{"timestamp":1704067200.5,"delay":1}', {"delay": 1.0}),
     (b'{"timestamp":"1704067200","delay":1}', {"delay": 1.0}),
+    (b'{"timestamp":"2024-01-01T01:00:00+0100"}', {"timestamp": 1704067200}),
+    (b'{"timestamp":"2024-01-01T01:00:00.25+01"}', {"timestamp": 1704067200}),
+    (b'{"timestamp":1709251200000000,"delay":1}', {"delay": 1.0}),
+    (b'{"timestamp":-1704067200000}', {"timestamp": -1704067200000}),
+    (b'{"delay":"Infinity","gap":2}', {"gap": 2.0}),
+    (b'{"delay":"-INF","gap":-Infinity}', {"gap": -math.inf}),
+    (b'{"vehicle":5,"vehicle":"x"}', {}),
+    (b'{"vehicle":5,"vehicle":"5","delay":1}', {"delay": 1.0}),
+    (b'{"vehicle":"x","vehicle":5}', {"vehicle": 5}),
+    (b'{"delay":1.0},{}]', {}),
     (b'{}', {}),
     (b'oops', {}),
     (b'{"delay":1,"direction":"N"', {}),
@@ -150,3 +163,28 @@ def test_step_operators_compose_to_the_decoder(spark, odd_dir):
     assert packed.columns == ["record"]
     restored = from_epoch_seconds(spark.createDataFrame([(1704067200,)], "timestamp long"))
     assert restored.select(F.unix_seconds("timestamp")).first()[0] == 1704067200
+
+
+# Made up for the test: the message, why it can't land, and the fields whose values are rejected.
+ROUTED = [
+    (b'{"delay":1.0},{}]', "malformed", []), (b'{"delay":"Infinity"}', "type_mismatch", ["delay"]),
+    (b'{"vehicle":5,"vehicle":"x"}', "type_mismatch", ["vehicle"]), (b'{"vehicle":"x","vehicle":5}', None, []),
+    (b'{"timestamp":"2024-03-01T12:00:00+0000"}', None, []), (b'{"timestamp":"2024-03-01T12:00:00+01"}', None, []),
+    (b'{"timestamp":1709251200000000}', None, []), (b'{"timestamp":"2024-03-01T12:00:00"}', "type_mismatch", ["timestamp"]),
+    (b'{"delay":Infinity,"gap":null,"incident":[1]}', None, []), (b"", "empty", []), (None, "tombstone", [])]
+
+
+def test_quarantine_mismatches_and_keys_agree_with_the_decoder(spark):
+    messages = spark.createDataFrame([(m, i) for i, (m, _, _) in enumerate(ROUTED)], "value binary, i int")
+    reasons = messages.select("i", routed_record(F.col("value"))["reason"]).collect()
+    assert [r[1] for r in sorted(reasons)] == [reason for _, reason, _ in ROUTED]
+    mismatches = {r["field"]: r["mismatches"] for r in payload_field_mismatches(messages).collect()}
+    assert mismatches == {n: sum(n in fields for _, _, fields in ROUTED) for n in FACT_COLUMNS}
+    keys = {r["key_name"]: r["messages"] for r in key_census(messages).collect()}
+    assert keys == {"delay": 2, "vehicle": 2, "timestamp": 4, "gap": 1, "incident": 1}
+
+
+def test_infinities_survive_the_round_trip(spark):
+    row = {"delay": math.inf, "gap": -math.inf, "windspeed": math.nan, "incident": 'said "delay":"Infinity"'}
+    facts = spark.createDataFrame([tuple(row.get(n) for n in FACT_COLUMNS)], FACT_SCHEMA).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    assert round_trip_mismatches(facts).count() == 0

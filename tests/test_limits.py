@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from delayline.functions.codec import decode_messages, is_one_object, parse_record, raw_fields
+from delayline.functions.codec import decode_messages, parse_record, read_record
 from delayline.operators import analytics, payload_keys, vehicles
 from delayline.plans.ingest import run_to_completion
 from delayline.schema import FACT_SCHEMA
@@ -20,12 +20,12 @@ from delayline.sources.topic import FileTopic
 from delayline.streaming import aggregates
 
 # Deliberately broken messages, made up for this test.
-BROKEN = ['{"delay":1.0} trailing', '{"delay":1.0}{"delay":2.0}', '{"delay":1.0}]', "{'delay':1.0}", '{"delay":1.0},0', '[{"delay":1.0}]']
+BROKEN = ['{"delay":1.0} trailing', '{"delay":1.0}{"delay":2.0}', '{"delay":1.0}]', "{'delay':1.0}", '{"delay":1.0},0', '{"delay":1.0},{}]', '{"delay":1.0}],"a":[{}', '{"delay":1.0}],"a":[{},{"delay":1.0},{}', '[{"delay":1.0}]']
 
 
 def test_only_one_whole_object_decodes(spark):
     rows = spark.createDataFrame([(t,) for t in [*BROKEN, ' {"delay":1.0} ']], "t string")
-    got = rows.select(parse_record(F.col("t"))["delay"], is_one_object(raw_fields(F.col("t")))).collect()
+    got = rows.select(parse_record(F.col("t"))["delay"], read_record(F.col("t")).isNotNull()).collect()
     assert [tuple(r) for r in got] == [(None, False)] * len(BROKEN) + [(1.0, True)]
     census = payload_keys.key_census(rows.select(F.col("t").cast("binary").alias("value"))).collect()
     assert [(r["key_name"], r["messages"]) for r in census] == [("delay", 1)]
