@@ -8,6 +8,8 @@ Oversized payloads can be routed to a rejects table instead of the topic.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,21 +60,25 @@ def publish_topic(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: st
 
 
 def publish_with_report(facts: DataFrame, topic: FileTopic | KafkaTopic, workspace: str,
-                        stable_input: bool = False) -> DataFrame | None:
-    """Publish, then write a delivery report to ``<workspace>/delivery_report``.
+                        stable_input: bool = False) -> DataFrame:
+    """Publish, then write a delivery report to ``<workspace>/delivery_report``; returns the published messages.
 
     For a file topic the report has one row per partition (messages, offset range
-    and bytes of this append).  A Kafka writer does not return offsets, so there
-    the report holds the number of fact rows sent; offsets can be confirmed later
-    with ``replay_topic`` and ``delivery_report``.
+    and bytes of this append).  A Kafka writer does not return offsets, so there it has one
+    row, and the messages are first written to ``workspace``: what is counted are the very
+    rows that were sent, also where a task was retried or the facts have changed since.
+    Offsets can be confirmed later with ``replay_topic`` and ``delivery_report``.
     """
-    published = publish_topic(facts, topic, workspace, stable_input)
-    if published is None:
-        report = facts.agg(F.count(F.lit(1)).alias("messages")).select(F.lit(topic.name).alias("topic"), "messages")
+    size = F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes")
+    if isinstance(topic, FileTopic):
+        published = publish_topic(facts, topic, workspace, stable_input)
+        report = delivery_report(published).join(published.groupBy("topic", "partition").agg(size), ["topic", "partition"])
     else:
-        sizes = published.groupBy("topic", "partition").agg(
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"))
-        report = delivery_report(published).join(sizes, ["topic", "partition"])
+        staged = f"{workspace.rstrip('/')}/messages-{uuid.uuid4().hex[:12]}"
+        to_messages(facts).write.parquet(staged)
+        published = facts.sparkSession.read.parquet(staged)
+        topic.append(published)
+        report = published.agg(F.count(F.lit(1)).alias("messages"), size).select(F.lit(topic.name).alias("topic"), "messages", "bytes")
     report.write.mode("overwrite").parquet(f"{workspace}/delivery_report")
     return published
 

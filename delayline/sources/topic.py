@@ -39,18 +39,50 @@ class KafkaTopic:
     def _opts(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def read(self, spark: SparkSession, starting: str | dict = "earliest", ending: str | dict = "latest") -> DataFrame:
-        return (spark.read.format("kafka").options(**self._opts()).option("subscribe", self.name)
-                .option("startingOffsets", _offsets_option(self.name, starting))
-                .option("endingOffsets", _offsets_option(self.name, ending)).load())
+    def bounds(self, spark: SparkSession) -> dict[int, tuple[int, int]]:
+        """Per partition, its earliest retained offset and its end, as the brokers give them now."""
+        jvm = spark.sparkContext._jvm
+        admin_api, kafka = jvm.org.apache.kafka.clients.admin, jvm.org.apache.kafka.common
+        settings = jvm.java.util.HashMap()
+        for key, value in self._opts().items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        admin = admin_api.AdminClient.create(settings)
+        try:
+            names = jvm.java.util.Collections.singletonList(self.name)
+            partitions = [p.partition() for p in admin.describeTopics(names).allTopicNames().get().get(self.name).partitions()]
+            ends = []
+            for spec in (admin_api.OffsetSpec.earliest(), admin_api.OffsetSpec.latest()):
+                asked = jvm.java.util.HashMap()
+                for p in partitions:
+                    asked.put(kafka.TopicPartition(self.name, p), spec)
+                found = admin.listOffsets(asked).all().get()
+                ends.append({p: found.get(kafka.TopicPartition(self.name, p)).offset() for p in partitions})
+        finally:
+            admin.close()
+        return {p: (ends[0][p], ends[1][p]) for p in partitions}
+
+    def batch_options(self, spark: SparkSession, start: int | dict | None = None, end: int | dict | None = None) -> dict[str, str]:
+        """The connector's options for messages with ``start <= offset < end``, see :func:`replay_topic`."""
+        if start is None and end is None:
+            return {**self._opts(), "subscribe": self.name, "startingOffsets": "earliest", "endingOffsets": "latest"}
+        first, last = planned_range(self.bounds(spark), start, end)
+        return {**self._opts(), "subscribe": self.name, "startingOffsets": _offsets_option(self.name, first),
+                "endingOffsets": _offsets_option(self.name, last)}
+
+    def stream_options(self, spark: SparkSession, starting: str | dict = "earliest", max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+        """The connector's options for a stream; partitions that ``starting`` leaves out begin at their earliest offset."""
+        if isinstance(starting, dict):
+            starting = planned_start(self.bounds(spark), starting)
+        limit = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else {}
+        return {**self._opts(), "subscribe": self.name, "startingOffsets": _offsets_option(self.name, starting), **limit}
+
+    def read(self, spark: SparkSession, start: int | dict | None = None, end: int | dict | None = None) -> DataFrame:
+        return spark.read.format("kafka").options(**self.batch_options(spark, start, end)).load()
 
     def stream(self, spark: SparkSession, starting: str | dict = "earliest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
-        reader = (spark.readStream.format("kafka").options(**self._opts()).option("subscribe", self.name)
-                  .option("startingOffsets", _offsets_option(self.name, starting)))
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.load()
+        return spark.readStream.format("kafka").options(**self.stream_options(spark, starting, max_offsets_per_trigger)).load()
 
     def append(self, messages: DataFrame) -> None:
         """Send every row; the job finishes once the producers have flushed, and fails on a send error."""
@@ -58,6 +90,33 @@ class KafkaTopic:
          .option("topic", self.name).save())
 
 
+EARLIEST = -2  # what the connector takes for a partition's earliest retained offset
+
+
+def planned_start(bounds: dict[int, tuple[int, int]], starting: dict) -> dict[int, int]:
+    """An offset for every partition of a topic; the connector refuses maps that leave one out.
+
+    Partitions new since the map was made start at their earliest offset, as do those whose offset has
+    expired; partitions that are gone are dropped.
+    """
+    given = {int(p): int(o) for p, o in starting.items()}
+    return {p: given[p] if given.get(p, EARLIEST) >= first else EARLIEST for p, (first, _) in bounds.items()}
+
+
+def planned_range(bounds: dict[int, tuple[int, int]], start: int | dict | None, end: int | dict | None) -> tuple[dict, dict]:
+    """First and last (exclusive) offsets of every partition, within what the topic retains.
+
+    A number counts for all partitions; a partition that a map leaves out has no bound.
+    """
+    def bound(given: int | dict | None, partition: int, default: int) -> int:
+        if isinstance(given, dict):
+            given = {int(p): o for p, o in given.items()}.get(partition)
+        return default if given is None else int(given)
+
+    first = {p: min(max(bound(start, p, low), low), high) for p, (low, high) in bounds.items()}
+    return first, {p: min(max(bound(end, p, high), first[p]), high) for p, (_, high) in bounds.items()}
+
+
 def _offsets_option(topic: str, offsets: str | dict) -> str:
     """``earliest``/``latest`` or a per-partition offset map in the connector's JSON form."""
     if isinstance(offsets, str):
@@ -160,14 +219,12 @@ def replay_topic(spark: SparkSession, topic: FileTopic | KafkaTopic, start: int
 
     ``start`` and ``end`` are one offset for every partition or a map from
     partition to offset; ``None`` means the earliest retained offset or the end.
-    A Kafka topic gets per-partition maps as offset bounds; every bound is also
-    applied as a predicate, which the Parquet form pushes into the scan.
+    From Kafka only that range is read: every partition gets its own first and
+    last offset.  The Parquet form pushes the bounds into its scan as predicates.
     """
     if isinstance(topic, KafkaTopic):
-        df = topic.read(spark, starting=start if isinstance(start, dict) else "earliest",
-                        ending=end if isinstance(end, dict) else "latest")
-    else:
-        df = topic.read(spark)
+        return topic.read(spark, start, end)
+    df = topic.read(spark)
 
     def bound(b, op):
         if b is None:

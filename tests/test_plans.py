@@ -31,7 +31,8 @@ def test_decode_and_encode_are_narrow_and_jvm_side(spark, odd_dir):
 
 def test_decode_parses_each_message_once(spark, odd_dir):
     plan = _plan(decode_messages(read_messages(spark, odd_dir)))
-    assert plan.count("from_json") == 1
+    # One parse for every message, and one in a branch for those with a value that its type can't take.
+    assert plan.count("from_json") == 2
 
 
 def test_time_range_filter_reaches_the_scan(spark, odd_dir):
