@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from delayline.llm.common import arrow_schema, documents, small_batches, text_of, written
+from delayline.llm.common import arrow_schema, documents, small_batches, text_of, visible_bytes, written
 
 BATCH_BYTES = 2 << 20
 #: Pairs of ids that are sent to every machine at most; more are joined by a shuffle.
@@ -38,13 +38,6 @@ WIDE_BLANK = re.compile(r" \s")
 JOINED_WORDS = 500
 
 
-def visible_bytes() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteTokens:
     """A byte-level tokenizer file: ids of texts and the bytes of every id."""
 

@@ -8,55 +8,79 @@ pass cuts each document where a window ends.  Only the last window can be padded
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from delayline.llm.common import arrow_schema, documents, small_batches, text_of, written
+from delayline.llm.common import arrow_schema, documents, small_batches, text_of, visible_bytes, written
 
-CACHED_WORDS = 1_000_000
-BATCH_BYTES = 2 << 20
+CACHED_WORDS = 200_000
+BATCH_BYTES = 1 << 20
+#: Words given to the slower of the two encoders at once.
+SLOW_WORDS = 1000
+WORD_END = "\x01"
+#: Runs of words of Latin letters, each with a full stop or comma behind it at most.
+PLAIN_WORDS = re.compile(r"((?:(?<![^\x01])[a-zß-öø-ÿœ]+[.,]?\x01)+)")
 
 
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, for tokenizers that lower the case, split at white space and drop it, and mark the end of a word.
 
-    Valid for tokenizers that lower the case, split at white space and drop it.  A full cache loses its older half.
+    Words of letters, also with a full stop or comma behind them, are merged by a fast encoder that takes the
+    word's end for one more character; all others go to the tokenizer itself, each distinct one once.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words, known = text.lower().split(), self.ids
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self.learn([w for w in dict.fromkeys(words) if w not in known], words)
-            return b"".join([known[w] for w in words])
-
-    def learn(self, new: list[bytes], words: list[bytes]) -> None:
-        """Encode new words; a full stop or comma after a letter is a token of its own."""
-        known = self.ids
-        if len(known) + 2 * len(new) > CACHED_WORDS:
-            for word in list(islice(known, len(known) // 2)):
-                del known[word]
-            new = [w for w in dict.fromkeys(words) if w not in known]
-        bare = {w: w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w for w in new}
-        missing = [w for w in dict.fromkeys([*bare.values(), b".", b","]) if w not in known]
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found, strict=True))
-        known.update((w, known[b] + known[w[-1:]]) for w, b in bare.items() if b != w)
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)
+        special, letters = {t["id"] for t in model["added_tokens"]}, visible_bytes()
+        suffix, ids = model["model"]["end_of_word_suffix"], {}
+        for token, i in model["model"]["vocab"].items():
+            if i not in special:
+                end = WORD_END if token.endswith(suffix) else ""
+                ids[bytes(letters[c] for c in token.removesuffix(suffix)) + end.encode()] = i
+        self.fast = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ids, special_tokens={})
+        self.odd: dict[str, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
+        parts = [[] if WORD_END.encode() in t else self.parts(t) for t in texts]
+        odd = {w for some in parts for p in some[::2] if p for w in p.split(WORD_END)}
+        if len(self.odd) + len(odd) > CACHED_WORDS:
+            self.odd.clear()
+        for some in batched(odd.difference(self.odd), SLOW_WORDS):
+            found = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            self.odd.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
+        return [b"".join([self.merged(p) if n % 2 else b"".join([self.odd[w] for w in p.split(WORD_END)])
+                          for n, p in enumerate(some) if p]) if some else self.whole(text) for text, some in zip(texts, parts, strict=True)]
+
+    def whole(self, text: bytes) -> bytes:
+        """The ids of a text that holds the character which closes words."""
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def parts(self, text: bytes) -> list[str]:
+        """A text as odd words and, between them, runs of plain ones; every word is closed by its end."""
+        words = WORD_END.encode().join([*text.lower().split(), b""]).decode("utf-8", "replace")
+        # The tokenizer lowers letter by letter, without the special form of a sigma that ends a word.
+        return PLAIN_WORDS.split(words if words.isascii() else words.replace("\u03a3", "\u03c3").lower())
+
+    def merged(self, words: str) -> bytes:
+        """The ids of plain words."""
+        return array("I", self.fast.encode_ordinary(words.replace(".", WORD_END + ".").replace(",", WORD_END + ","))).tobytes()
 
 
 @lru_cache(1)
@@ -75,7 +99,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_colum
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, at = word_encoder(tokenizer_path), 0
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            ids = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
+            ids = [found + end for found in encoder.encode(batch["text"].to_pylist())]
             lengths = [len(x) // 4 for x in ids]
             starts = list(accumulate(lengths, initial=at))
             at = starts.pop()

@@ -50,6 +50,18 @@ def test_fingerprints_compose():
         assert exact_dedup.combine(left, right, len(data) - cut) == exact_dedup.fingerprint(data)
 
 
+def test_word_encoder_equals_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    odd = ["don't stop", "Ünï CÖDÉ ß", "a\u0301 \u00e1 \u212b", "x" * 500, "co-op 12th 3.14 ...", "end. stop, ,. .", "ΣΑΣ ǅ ﬁ", "日本語。", "\x01 a\x01b", "<|endoftext|>", "é.", "ª º ʰ"]
+    texts = [*odd, prose(5, 4000), " ".join(f"{w}{v}" for w in WORDS for v in WORDS)]
+    found = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode([t.encode() for t in texts])]
+    for text, ids in zip(texts, found, strict=True):
+        assert ids == [i for w in text.split() for i in tokenizer.encode(w, add_special_tokens=False).ids], text[:40]
+        if not text.isspace() and "<|" not in text:
+            assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_gives_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, prose(3, 900)]
