@@ -46,8 +46,8 @@ class MinHash:
 def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, text_column: str = "text") -> DataFrame:
     """(``unit``, ``text``) per line with at least ``least_words`` words; ``unit`` is the row and the line's number."""
     lines = docs.select("_row", F.posexplode(F.split(text_of(docs, text_column), "\n")).alias("line", "text"))
-    blanks = F.length("text") - F.length(F.replace(F.col("text"), F.lit(" ")))
-    long = lines.filter(blanks >= least_words - 1)
+    words = F.regexp_count("text", F.lit(r"[^\x20\t-\r]+"))
+    long = lines.filter((F.length("text") >= 2 * least_words - 1) & (words >= least_words))
     return long.select(F.struct("_row", "line").alias("unit"), F.col("text").cast("binary").alias("text"))
 
 

@@ -2,8 +2,8 @@
 
 Texts with the same shingles are one node from the start.  Nodes that share a band's key are compared
 with two members of that band's bucket first, chosen anew for every band, which joins most groups in
-linear work.  In buckets that still hold several groups, all members are then compared block by block.
-Exact similarity is computed only for pairs that would still join two groups.
+linear work.  In buckets that still hold several groups, all members are then compared block by block, and
+each block gives only links that join two groups.  So what is written grows with the members, not with their pairs.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.llm.common import arrow_schema, components, small_batches, written
 
 SHINGLE_WORDS = 5
 CACHED_WORDS = 300_000
-BATCH_BYTES = 4 << 20
-#: Members of a bucket that are compared with each other in one piece of work, about.
-BLOCK = 512
+BATCH_BYTES = 1 << 20
+#: Members of a bucket that are compared with each other in one piece of work, and their shingles, about.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 _MIX = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,8 +83,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signatures(units: DataFrame, shingler: Callable[[], Shingler], sampler: Callable[[], Sampler], rows: int) -> DataFrame:
-    """(``unit``, ``node``, ``bands``, ``sketch``): a hash of all shingles, the bands' keys, a byte per sample."""
-    out, schema = arrow_schema(f"unit {units.schema['unit'].dataType.simpleString()}, node long, bands array<long>, sketch binary")
+    """(``unit``, ``node``, ``bands``, ``sketch``, ``shingles``): a hash of all shingles, the bands' keys, a byte per sample, their number."""
+    out, schema = arrow_schema(f"unit {units.schema['unit'].dataType.simpleString()}, node long, bands array<long>, sketch binary, shingles long")
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, sample = shingler(), sampler()
@@ -102,26 +102,21 @@ def _signatures(units: DataFrame, shingler: Callable[[], Shingler], sampler: Cal
                 for i, k, s in zip(full, keys.tolist(), samples.astype(np.uint8), strict=True):
                     bands[i], sketches[i] = k, s.tobytes()
             yield pa.RecordBatch.from_arrays([batch["unit"], pa.array(node), pa.array(bands, out.field("bands").type),
-                                              pa.array(sketches, pa.binary())], schema=out)
+                                              pa.array(sketches, pa.binary()), pa.array(found.sizes, pa.int64())], schema=out)
 
     return units.mapInArrow(signed, schema)
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key"))
+    """(``node``, ``band``, ``key``) of all nodes that share a band's key with another."""
+    members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
+    return written(members.join(written(shared, "shared"), ["band", "key"]), "members")
 
 
-def _candidates(nodes: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
-    """Likely pairs of every bucket's members with two of them, and the buckets with more pairs (``band``, ``key``).
-
-    Pairs (``a``, ``b``, ``guess``) have a guessed similarity of ``least`` or more.
-    """
+def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """(``a``, ``b``, ``guess``): the pairs whose similarity, guessed from their sketches, is ``least`` or more."""
     out, schema = arrow_schema("a long, b long, guess double")
-    members = _members(nodes)
-    pick = F.struct(F.xxhash64("node", "band"), "node", "sketch")
-    chosen = members.groupBy("band", "key").agg(F.min(pick).alias("x"), F.max(pick).alias("y"), F.count("*").alias("size")).filter("size > 1")
-    buckets = written(chosen, "buckets")
-    chosen = buckets.select("band", "key", F.explode(F.array("x", "y")).alias("one"))
 
     def guessed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,43 +127,84 @@ def _candidates(nodes: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
             near = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(guess)], schema=out)
             yield near.filter(pa.array(guess >= least))
 
-    pairs = members.join(chosen, ["band", "key"]).filter("node <> one.node").select(
-        F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"),
-        F.col("sketch").alias("x"), F.col("one.sketch").alias("y"))
-    pairs = pairs.mapInArrow(guessed, schema).groupBy("a", "b").agg(F.max("guess").alias("guess"))
-    return pairs, buckets.filter("size > 3").select("band", "key")
+    sides = (nodes.select(F.col("node").alias(side), F.col("sketch").alias(sketch)) for side, sketch in (("a", "x"), ("b", "y")))
+    return pairs.join(next(sides), "a").join(next(sides), "b").select("a", "b", "x", "y").mapInArrow(guessed, schema)
 
 
-def _remaining(nodes: DataFrame, buckets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """All likely pairs (``a``, ``b``, ``guess``) that share one of the ``buckets`` but no group yet."""
-    out, schema = arrow_schema("a long, b long, guess double")
-    members = _members(nodes).join(buckets, ["band", "key"]).join(groups, "node", "left")
-    members = written(members.withColumn("component", F.coalesce("component", "node")), "members")
-    mixed = (members.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-             .filter("x <> y").select("band", "key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    placed = members.join(written(mixed, "mixed"), ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = (placed.groupBy("band", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-             .agg(F.collect_list(F.struct("node", "component", "block", "sketch")).alias("m"))
-             .select((F.col("i") == F.col("j")).alias("alone"), *(F.col(f"m.{c}").alias(c) for c in ("node", "component", "block", "sketch"))))
-
-    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                node, component, block = (batch[c][row].values.to_numpy() for c in ("node", "component", "block"))
-                sketch = np.frombuffer(b"".join(batch["sketch"][row].as_py()), np.uint8).reshape(len(node), -1)
-                alone, found = batch["alone"][row].as_py(), []
-                for k in range(len(node) - 1):
-                    apart = component[k + 1:] != component[k]
-                    at = np.flatnonzero(apart if alone else apart & (block[k + 1:] != block[k])) + k + 1
-                    guess = (sketch[at] == sketch[k]).mean(1)
-                    near = guess >= least
-                    if near.any():
-                        found.append((np.minimum(node[at[near]], node[k]), np.maximum(node[at[near]], node[k]), guess[near]))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], schema=out)
-
-    return cells.mapInArrow(compared, schema).groupBy("a", "b").agg(F.max("guess").alias("guess"))
+def _candidates(members: DataFrame) -> DataFrame:
+    """(``a``, ``b``): every bucket's members with two of them, chosen anew for each band."""
+    pick = F.struct(F.xxhash64("node", "band"), "node")
+    chosen = members.groupBy("band", "key").agg(F.min(pick).alias("x"), F.max(pick).alias("y"))
+    chosen = chosen.select("band", "key", F.explode(F.array("x.node", "y.node")).alias("one"))
+    return members.join(chosen, ["band", "key"]).filter("node <> one").select(
+        F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
+
+
+CELL = ["band", "key", "i", "j"]
+
+
+def _apart(members: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Members of buckets that hold several groups, cell by cell, if they are likely similar to one of another group.
+
+    A cell is two blocks of a bucket (or one with itself); every two members of a bucket meet in some cell.
+    """
+    kind = "band int, key long, i int, j int, node long, component long, block int"
+    out, schema = arrow_schema(kind)
+    placed = members.filter("size > 3").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = written(placed.join(nodes.select("node", "shingles"), "node"), "placed")
+    mixed = (placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("shingles").alias("s"), F.min("component").alias("x"),
+                                               F.max("component").alias("y")).filter("x <> y")
+             .select("band", "key", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("s") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
+    placed = placed.join(written(mixed, "mixed"), ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(nodes.select("node", "sketch"), "node")
+    cells = placed.select("band", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "component",
+                          "block", "sketch")
+
+    def compared(cell: pa.Table) -> pa.Table:
+        component, block = cell["component"].to_numpy(), cell["block"].to_numpy()
+        sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(len(cell), -1)
+        alone, likely = cell["i"][0].as_py() == cell["j"][0].as_py(), np.zeros(len(cell), bool)
+        for k in _outside(component):
+            at = np.flatnonzero((component != component[k]) & (alone | (block != block[k])))
+            near = at[(sketch[at] == sketch[k]).mean(1) >= least]
+            likely[near] = True
+            likely[k] |= len(near) > 0
+        return cell.filter(pa.array(likely)).select(out.names)
+
+    return cells.groupBy(*CELL).applyInArrow(compared, schema)
+
+
+def _outside(component: np.ndarray) -> np.ndarray:
+    """Where a cell's members stand that aren't in its largest group; every pair of two groups has one of them."""
+    names, of, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    return np.flatnonzero(of != np.argmax(sizes)) if len(names) > 1 else np.empty(0, np.int64)
+
+
+def _joining(cells: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """(``a``, ``b``): in every cell, links of exact similarity that join its groups, one for each two that it joins."""
+    out, schema = arrow_schema("a long, b long")
+
+    def linked(cell: pa.Table) -> pa.Table:
+        node, component = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
+        hashes, weights = (np.frombuffer(b"".join(cell[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("weights", np.float32)))
+        sizes = np.array([len(h) // 8 for h in cell["hashes"].to_pylist()])
+        names, code = np.unique(hashes, return_inverse=True)
+        starts, total = np.cumsum(sizes) - sizes, np.add.reduceat(weights.astype(np.float64), np.cumsum(sizes) - sizes)
+        mine, links = np.zeros(len(names), np.float32), []
+        for k in _outside(component):
+            if (component == component[k]).all():
+                continue
+            own = slice(starts[k], starts[k] + sizes[k])
+            mine[code[own]] = weights[own]
+            common = np.add.reduceat(np.minimum(weights, mine[code]).astype(np.float64), starts)
+            mine[code[own]] = 0
+            for at in np.flatnonzero((common >= threshold * (total + total[k] - common)) & (component != component[k])):
+                if component[at] != component[k]:  # not joined by a link just found
+                    links.append((min(node[k], node[at]), max(node[k], node[at])))
+                    component[component == component[at]] = component[k]
+        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], schema=out)
+
+    return cells.join(vectors, "node").select(*CELL, "node", "component", "hashes", "weights").groupBy(*CELL).applyInArrow(linked, schema)
 
 
 def _vectors(units: DataFrame, leaders: DataFrame, shingler: Callable[[], Shingler]) -> DataFrame:
@@ -203,23 +239,16 @@ def _confirmed(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFr
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(checked, schema)
 
 
-def _linked(pairs: DataFrame, vectors: DataFrame, threshold: float, links: DataFrame | None = None,
-            groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The links so far with those among ``pairs``, and the groups (``node``, ``component``) they form."""
-    for most in (1, 4, None):  # the likeliest partner of every node first, then whatever would still join two groups
-        if groups is not None:
-            side = [groups.select(F.col("node").alias(s), F.col("component").alias(f"c{s}")) for s in "ab"]
-            pairs = written(pairs.join(side[0], "a", "left").join(side[1], "b", "left")
-                            .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b", "guess"), "pairs")
-        both = pairs.select("a", "b", "guess", F.explode(F.array("a", "b")).alias("node"))
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("guess"), "a", "b"))
-        chosen = pairs if most is None else both.withColumn("rank", rank).filter(F.col("rank") <= most).select("a", "b").distinct()
-        chosen = written(chosen.select("a", "b"), "chosen")
-        found = written(_confirmed(chosen, vectors, threshold), "links")
-        pairs = pairs.join(chosen, ["a", "b"], "left_anti")
-        links = found if links is None else links.unionByName(found)
-        groups = written(components(links), "groups")
-    return links, groups
+def _linked(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links among likely ``pairs``: every node with its likeliest partner first, then what would still join two groups."""
+    best = (pairs.select("a", "b", "guess", F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+            .agg(F.max(F.struct("guess", "a", "b")).alias("best")).select("best.a", "best.b").distinct())
+    links = written(_confirmed(best, vectors, threshold), "links")
+    groups = written(components(links), "groups")
+    side = [groups.select(F.col("node").alias(s), F.col("component").alias(f"c{s}")) for s in "ab"]
+    rest = (pairs.join(side[0], "a", "left").join(side[1], "b", "left")
+            .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
+    return links.unionByName(written(_confirmed(rest, vectors, threshold), "links"))
 
 
 def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler: Callable[[], Sampler], rows: int,
@@ -230,17 +259,20 @@ def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler:
     directly or through others, share their component.  Texts without words are one node.
     """
     signed = written(_signatures(units, shingler, sampler, rows), "signatures")
-    nodes = signed.groupBy("node").agg(F.min(F.struct("unit", "bands", "sketch")).alias("one")).select("node", "one.*")
-    nodes, least = nodes.filter("bands IS NOT NULL"), threshold - 0.25
-    pairs, crowded = _candidates(nodes, least)
-    pairs = written(pairs, "pairs")
-
-    def vectors_of(pairs: DataFrame) -> DataFrame:
-        leaders = signed.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-        return written(_vectors(units, leaders.groupBy("node").agg(F.min("unit").alias("unit")), shingler), "vectors")
-
-    links, groups = _linked(pairs, vectors_of(pairs), threshold)
-    rest = written(_remaining(nodes, crowded, groups, least).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        links, groups = _linked(rest, vectors_of(rest), threshold, links, groups)
+    nodes = signed.filter("bands IS NOT NULL").groupBy("node").agg(F.min(F.struct("unit", "bands", "sketch", "shingles")).alias("one"))
+    nodes, least = nodes.select("node", "one.*"), threshold - 0.25
+
+    def vectors_of(wanted: DataFrame) -> DataFrame:
+        leaders = signed.join(wanted.distinct(), "node", "left_semi").groupBy("node").agg(F.min("unit").alias("unit"))
+        return written(_vectors(units, leaders, shingler), "vectors")
+
+    members = _members(nodes)
+    nodes = written(nodes.drop("bands").join(members.select("node").distinct(), "node", "left_semi"), "nodes")
+    pairs = written(_likely(_candidates(members), nodes, least), "pairs")
+    links = _linked(pairs, vectors_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), threshold)
+    groups = written(components(links), "groups")
+    apart = written(_apart(members, nodes, groups, least), "apart")
+    if not apart.isEmpty():
+        links = links.unionByName(written(_joining(apart, vectors_of(apart.select("node")), threshold), "links"))
+        groups = written(components(links), "groups")
     return signed.select("unit", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

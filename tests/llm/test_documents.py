@@ -223,3 +223,37 @@ def test_piece_digest_is_the_crc_of_its_ids(spark):
     ids = np.array([3, 1], "<u4").tobytes()
     row = packing.piece_digests(spark.createDataFrame([(1, bytearray(ids))], "doc_id long, ids binary")).first()
     assert row["ids_crc32"] == zlib.crc32(ids)
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    """Groups against a comparison of every two texts, with a crowd of texts on one template."""
+    draw, texts = np.random.default_rng(9), []
+    for family in range(12):
+        words = prose(100 + family, 120).split()
+        for _ in range(6):
+            changed = list(words)
+            for at in draw.integers(0, 120, draw.integers(0, 6)):
+                changed[at] = WORDS[draw.integers(len(WORDS))]
+            texts.append(" ".join(changed))
+    template = prose(77, 100).split()
+    texts += [" ".join([*template, *prose(1000 + i // 2, 14).split(), *(["more"] * (i % 2))]) for i in range(120)]
+    docs = table(spark, texts)
+    weights, rare = near_dedup.word_weights(docs.select(F.col("text").cast("binary").alias("text")))
+    sets = near_dedup.Shingler(weights, rare)([t.encode() for t in texts])
+    cuts = np.cumsum(sets.sizes)[:-1]
+    vectors = list(zip(np.split(sets.hashes, cuts), np.split(sets.weights, cuts), strict=True))
+    group = list(range(len(texts)))
+    for i, x in enumerate(vectors):
+        for j, y in enumerate(vectors[:i]):
+            if group[i] != group[j] and similarity(x, y) >= 0.8:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert len(set(group)) > 20
+    assert [found[i] for i in range(len(texts))] == group
+
+
+def test_lines_count_words_whatever_parts_them(spark):
+    line = "\t".join(prose(8, 40).split())
+    docs = table(spark, [line, "x\n" + line, "two" + " " * 40 + "words", "two" + " " * 40 + "words"])
+    assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} == {0, 1}
