@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayline.llm.common import arrow_schema, documents, identified, small_batches, text_of, written
-from delayline.llm.similar import BATCH_BYTES, Shingler, Shingles, similar_groups
+from delayline.llm.similar import BATCH_BYTES, Shingler, Shingles, hashed_words, similar_groups
 
 LEAST_WORDS = 25
 #: One of so many neighbouring windows is chosen at least.
@@ -94,18 +94,15 @@ def word_windows(docs: DataFrame, size: int, text_column: str = "text") -> DataF
     out, schema = arrow_schema(f"_row {docs.schema['_row'].dataType.simpleString()}, line int, word int, last_line int, key long")
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler({})
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            codes, lengths, lines = [], [], []  # words' hashes, words of each line, lines of each text
-            for text in batch["text"].to_pylist():
-                split = [line.split() for line in text.lower().split(b"\n")]
-                lines.append(len(split))
-                lengths += map(len, split)
-                codes += [shingler.codes.get(w) or shingler.code(w) for words in split for w in words]
-            lengths, lines = np.array(lengths, np.int64), np.array(lines, np.int64)
-            line_of = np.repeat(np.arange(len(lengths)), lengths)  # numbered through the whole batch
-            text_of_line = np.repeat(np.arange(len(lines)), lines)
-            at, keys = chosen_windows(np.array(codes, np.uint64), text_of_line[line_of], size)
+            texts = batch["text"].to_pylist()
+            joined = b"\n".join(texts) + b"\n"
+            codes, starts = hashed_words(joined)
+            breaks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 10)
+            lines = np.diff(np.searchsorted(breaks, np.r_[0, np.cumsum([len(text) + 1 for text in texts])]))
+            line_of = np.searchsorted(breaks, starts)  # numbered through the whole batch
+            lengths, text_of_line = np.bincount(line_of, minlength=len(breaks)), np.repeat(np.arange(len(lines)), lines)
+            at, keys = chosen_windows(codes, text_of_line[line_of], size)
             first, last = line_of[at], line_of[at + size - 1]
             text = text_of_line[first]
             before = (np.cumsum(lines) - lines)[text]
@@ -147,7 +144,7 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, least_words: int
     """
     docs = docs if "_row" in docs.columns else identified(docs)
     size = rows * tuned_bands(threshold, rows=rows)
-    groups = similar_groups(paragraphs(docs, least_words, text_column), lambda: Shingler({}), lambda: MinHash(size), rows, threshold)
+    groups = similar_groups(paragraphs(docs, least_words, text_column), Shingler, lambda: MinHash(size), rows, threshold)
     groups = written(groups.select(F.col("unit._row").alias("_row"), F.col("unit.line").alias("line"), "component"), "passages")
     repeated = written(groups.groupBy("component").agg(F.count("*").alias("occurrences")).filter("occurrences > 1"), "repeated")
     found = written(groups.join(repeated, "component").join(docs.select("_row", F.col(id_column).alias("doc_id")), "_row"), "occurrences")

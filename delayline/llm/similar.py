@@ -13,18 +13,37 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.llm.common import arrow_schema, components, small_batches, written
 
 SHINGLE_WORDS = 5
-CACHED_WORDS = 300_000
+#: How many weights words share, by their hashes.
+WORD_PLACES = 1 << 16
+EQUAL_WEIGHTS = np.ones(WORD_PLACES, np.uint8)
+#: Bytes that are hashed in one go.
+STRETCH = 1 << 16
 BATCH_BYTES = 1 << 20
 #: Members of a bucket that are compared with each other in one piece of work, and their shingles, about.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 _MIX = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+_LETTERS = np.random.default_rng(13).integers(0, 2**64, 256, dtype=np.uint64)
+_LETTERS[65:91] = _LETTERS[97:123]
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
+
+
+_POWERS, _INVERSE = _powers(_BASE, STRETCH), _powers(pow(_BASE, -1, 1 << 64), STRETCH)
+
+
+def word_places(codes: np.ndarray) -> np.ndarray:
+    """Where the weights of hashed words stand."""
+    return (codes >> np.uint64(48)).astype(np.int64)
 
 
 class Shingles(NamedTuple):
@@ -35,41 +54,57 @@ class Shingles(NamedTuple):
     sizes: np.ndarray
 
 
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word (A-Z lower-cased, between ASCII white space) and where it starts."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.diff(np.r_[True, _SPACE[data], True].view(np.int8))
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    codes, low = np.empty(len(starts), np.uint64), 0
+    while low < len(starts):
+        at = starts[low]
+        high = max(low + 1, int(np.searchsorted(ends, at + STRETCH, "right")))
+        letters = _LETTERS[data[at:ends[high - 1]]]
+        powers = _POWERS if len(letters) <= STRETCH else _powers(_BASE, len(letters))  # one very long word
+        sums, first = np.r_[np.uint64(0), np.cumsum(letters * powers[:len(letters)], dtype=np.uint64)], starts[low:high] - at
+        codes[low:high] = (sums[ends[low:high] - at] - sums[first]) * _INVERSE[first]
+        low = high
+    return (codes ^ codes >> np.uint64(32)) * _MIX[7], starts
+
+
+def joined_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text by text, and how many words each text has."""
+    codes, starts = hashed_words(b"\n".join(texts))
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return codes, np.diff(np.searchsorted(starts, np.r_[0, ends]))
+
+
 class Shingler:
-    """Cuts texts into weighted shingles of five words; a shorter text is one shingle, an empty one none."""
+    """Cuts texts into weighted shingles of five words; a shorter text is one shingle, an empty one none.
 
-    def __init__(self, word_weights: dict[bytes, int], rare_weight: int = 1) -> None:
-        self.word_weights, self.rare_weight = word_weights, rare_weight  # whole numbers from 1 to 255
-        self.codes: dict[bytes, int] = {}
+    ``word_weights`` holds whole numbers; a word's hash says which is its own.
+    """
 
-    def code(self, word: bytes) -> int:
-        """The word's hash with its weight in the lowest byte."""
-        if len(self.codes) >= CACHED_WORDS:
-            self.codes.clear()
-        found = xxhash.xxh64_intdigest(word) & ~255 | self.word_weights.get(word, self.rare_weight)
-        self.codes[word] = found
-        return found
+    def __init__(self, word_weights: np.ndarray = EQUAL_WEIGHTS) -> None:
+        self.word_weights = word_weights.astype(np.float32)
 
     def __call__(self, texts: list[bytes]) -> Shingles:
-        codes, known, lengths = [], self.codes, []
-        for text in texts:
-            words = text.lower().split()
-            codes += [known.get(w) or self.code(w) for w in words]
-            short = SHINGLE_WORDS - len(words) if 0 < len(words) < SHINGLE_WORDS else 0
-            codes += [0] * short
-            lengths.append(len(words) + short)
-        codes, lengths = np.array(codes, np.uint64), np.array(lengths, np.int64)
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        fits = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) <= np.repeat(lengths, lengths) - SHINGLE_WORDS
-        at, weight = np.flatnonzero(fits), codes & np.uint64(255)
-        hashes = sum(codes[at + i] * _MIX[i] for i in range(SHINGLE_WORDS)) if len(at) else np.empty(0, np.uint64)
-        hashes = (hashes ^ hashes >> np.uint64(32)) * _MIX[8]
-        weights = sum(weight[at + i] for i in range(SHINGLE_WORDS)).astype(np.float32) if len(at) else np.empty(0, np.float32)
-        order = np.lexsort((hashes, owner[at]))
-        hashes, weights, owner = hashes[order], weights[order], owner[at][order]
-        first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]) if len(at) else at
-        return Shingles(hashes[first], np.add.reduceat(weights, first) if len(at) else weights,
-                        np.bincount(owner[first], minlength=len(texts)))
+        codes, lengths = joined_words(texts)
+        short = np.where((lengths > 0) & (lengths < SHINGLE_WORDS), SHINGLE_WORDS - lengths, 0)
+        codes, lengths = np.insert(codes, np.repeat(np.cumsum(lengths), short), np.uint64(0)), lengths + short
+        owner, n = np.repeat(np.arange(len(texts)), lengths), max(0, len(codes) - SHINGLE_WORDS + 1)
+        fits, weight = owner[:n] == owner[len(codes) - n:], self.word_weights[word_places(codes)]
+        hashes, weights = np.zeros(n, np.uint64), np.zeros(n, np.float32)
+        for i in range(SHINGLE_WORDS):
+            hashes += codes[i:i + n] * _MIX[i]
+            weights += weight[i:i + n]
+        hashes, weights, owner = ((hashes ^ hashes >> np.uint64(32)) * _MIX[8])[fits], weights[fits], owner[:n][fits]
+        if not len(hashes):
+            return Shingles(hashes, weights, np.zeros(len(texts), np.int64))
+        bits = len(texts).bit_length()
+        order = np.argsort(owner.astype(np.uint64) << np.uint64(64 - bits) | hashes >> np.uint64(bits))
+        hashes, weights, owner = hashes[order], weights[order], owner[order]
+        first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])
+        return Shingles(hashes[first], np.add.reduceat(weights, first), np.bincount(owner[first], minlength=len(texts)))
 
 
 Sampler = Callable[[Shingles], np.ndarray]  # (texts with shingles, signature length) unsigned 32-bit samples

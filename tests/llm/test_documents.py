@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from delayline.llm import decontaminate, exact_dedup, hmm, licences, near_dedup, packing, passages, quality, toxicity
-from delayline.llm.similar import similarity
+from delayline.llm.similar import hashed_words, similarity
 
 SCHEMA = "doc_id long, text string, label string, score double, _id long"
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ter", "an") for b in ("ri", "sto", "ven", "du") for c in ("", "n", "sh", "ble")]
@@ -95,13 +95,32 @@ def test_close_pairs_are_found_among_many_texts_on_one_template(spark):
 
 
 def test_weighted_samples_agree_as_often_as_sets_are_similar():
-    sampler, shingle = near_dedup.WeightedSampler(), near_dedup.Shingler({}, 50)
+    sampler, shingle = near_dedup.WeightedSampler(), near_dedup.Shingler(np.full(near_dedup.WORD_PLACES, 50))
     words = prose(6, 4000).split()
     a, b = (shingle([" ".join(w).encode()]) for w in (words[:3000], words[600:3600]))
     exact = similarity((a.hashes, a.weights), (b.hashes, b.weights))
     assert abs((sampler(a) == sampler(b)).mean() - exact) < 0.2
 
 
+def test_kept_draws_equal_fresh_ones():
+    sampler, places = near_dedup.WeightedSampler(), np.arange(near_dedup.DRAWS)
+    for weight in (240, 260, 300, 3000):
+        log_weight = np.full(len(places), np.log(weight), np.float32)
+        for k in range(0, len(sampler.r), 9):
+            kept = log_weight < sampler.change[k]
+            assert (sampler.drawn(k, places, log_weight) == sampler.first[k])[kept].mean() > 0.999  # but for rounding
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    long = b"x" * 200_000
+    text = b"One two\tTHREE\r\none " + long + b" two " + b"word " * 40_000 + b"\x0bthree" + long
+    codes, starts = hashed_words(text)
+    words = text.lower().split()
+    assert len(codes) == len(words) and [text[s:s + 1].lower() for s in starts[:5]] == [w[:1] for w in words[:5]]
+    assert len(set(zip(codes.tolist(), words, strict=True))) == len(set(words)) == len(set(codes.tolist()))
+    assert not len(hashed_words(b"")[0]) and not len(hashed_words(b" \n")[0])
+
+
 def test_repeated_passages_keep_one_occurrence(spark):
     shared = prose(7, 60)
     texts = [*ODD, f"{prose(8, 40)}\n{shared}", f"{shared}\n{prose(9, 40)}", f"short line\n{shared.replace(' ', '  ', 1)}\nshort line"]
@@ -238,8 +257,8 @@ def test_near_duplicates_equal_all_pairs(spark):
     template = prose(77, 100).split()
     texts += [" ".join([*template, *prose(1000 + i // 2, 14).split(), *(["more"] * (i % 2))]) for i in range(120)]
     docs = table(spark, texts)
-    weights, rare = near_dedup.word_weights(docs.select(F.col("text").cast("binary").alias("text")))
-    sets = near_dedup.Shingler(weights, rare)([t.encode() for t in texts])
+    weights = near_dedup.word_weights(docs.select(F.col("text").cast("binary").alias("text")))
+    sets = near_dedup.Shingler(weights)([t.encode() for t in texts])
     cuts = np.cumsum(sets.sizes)[:-1]
     vectors = list(zip(np.split(sets.hashes, cuts), np.split(sets.weights, cuts), strict=True))
     group = list(range(len(texts)))
