@@ -148,13 +148,16 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
 
     ``edges`` holds one row per link.  Alternating large-star and small-star steps link every node
     to the smallest id of its component in a logarithmic number of steps; each step is a distributed
-    aggregate and join, written out so that nothing is recomputed.  The driver sees only two sums.
+    aggregate and join, written out so that nothing is recomputed.  The driver learns only whether to go on.
     """
     links = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .filter("u <> v").distinct())
     links = written(links, "links")
-    state = None
     while True:
+        # Done when every node is either a root or linked to one root only.
+        ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+        if ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).filter("ups > 1 OR ups = 1 AND least = 0").isEmpty():
+            break
         # Large star: every larger neighbour of a node is linked to the node's smallest neighbour.
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -163,9 +166,5 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = written(small.unionByName(least.withColumnRenamed("m", "v")).filter("u <> v").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = links.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -75,7 +75,8 @@ def word_weights(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(WORD_PLACES, np.int64)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             codes, lengths = joined_words(batch["text"].to_pylist())
-            held = np.unique(np.repeat(np.arange(len(lengths)) * WORD_PLACES, lengths) + word_places(codes))
+            held = np.sort(np.repeat(np.arange(len(lengths)) * WORD_PLACES, lengths) + word_places(codes))
+            held = held[np.diff(held, prepend=-1) > 0]  # once a text
             counts += np.bincount(held % WORD_PLACES, minlength=WORD_PLACES)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], schema=out)
