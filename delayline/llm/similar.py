@@ -296,18 +296,13 @@ def similar_groups(units: DataFrame, shingler: Callable[[], Shingler], sampler:
     signed = written(_signatures(units, shingler, sampler, rows), "signatures")
     nodes = signed.filter("bands IS NOT NULL").groupBy("node").agg(F.min(F.struct("unit", "bands", "sketch", "shingles")).alias("one"))
     nodes, least = nodes.select("node", "one.*"), threshold - 0.25
-
-    def vectors_of(wanted: DataFrame) -> DataFrame:
-        leaders = signed.join(wanted.distinct(), "node", "left_semi").groupBy("node").agg(F.min("unit").alias("unit"))
-        return written(_vectors(units, leaders, shingler), "vectors")
-
     members = _members(nodes)
     nodes = written(nodes.drop("bands").join(members.select("node").distinct(), "node", "left_semi"), "nodes")
-    pairs = written(_likely(_candidates(members), nodes, least), "pairs")
-    links = _linked(pairs, vectors_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), threshold)
+    vectors = written(_vectors(units, nodes.select("unit", "node"), shingler), "vectors")  # the texts are read and dealt out once
+    links = _linked(written(_likely(_candidates(members), nodes, least), "pairs"), vectors, threshold)
     groups = written(components(links), "groups")
     apart = written(_apart(members, nodes, groups, least), "apart")
     if not apart.isEmpty():
-        links = links.unionByName(written(_joining(apart, vectors_of(apart.select("node")), threshold), "links"))
+        links = links.unionByName(written(_joining(apart, vectors, threshold), "links"))
         groups = written(components(links), "groups")
     return signed.select("unit", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
