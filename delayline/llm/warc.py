@@ -114,13 +114,17 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def read_records(source: BinaryIO, keep_payload: bool = True) -> Iterator[Record]:
-    """The records of one archive in order; a damaged frame raises ValueError, a wrong digest is reported."""
+    """The records of one archive in order, of all types; a damaged frame raises ValueError, a wrong digest is reported.
+
+    The payload is what follows the HTTP header, or the whole block of a record without one.  Only SHA-1
+    digests are checked; a record that states none counts as verified.
+    """
     ahead = b""
     while ahead or (ahead := source.read(BLOCK_BYTES)):
         member = _Member(source, ahead)
         fields = _fields(member.until(b"\r\n\r\n"))
         size, block, payload, kept, http, length = int(fields["content-length"]), hashlib.sha1(), hashlib.sha1(), [], b"", 0
-        inside = False
+        inside = not fields.get("content-type", "").lower().startswith("application/http")
         for part in member.take(size):
             block.update(part)
             if not inside:
@@ -135,12 +139,12 @@ def read_records(source: BinaryIO, keep_payload: bool = True) -> Iterator[Record
         if b"".join(member.take(4)) != b"\r\n\r\n" or member.more() or member.data:
             raise ValueError("a record doesn't end where its content length says")
         ahead = member.inflate.unused_data
-        stated = fields["warc-payload-digest"].removeprefix("sha1:")
-        verified = fields["warc-block-digest"] == f"sha1:{base64.b32encode(block.digest()).decode()}"
-        if fields["warc-type"] == "revisit":
+        found, revisit = base64.b32encode(payload.digest()).decode(), fields.get("warc-type") == "revisit"
+        checks = {"warc-block-digest": base64.b32encode(block.digest()).decode()} | ({} if revisit else {"warc-payload-digest": found})
+        verified = all(fields[k] == f"sha1:{v}" for k, v in checks.items() if fields.get(k, "").startswith("sha1:"))
+        stated = fields.get("warc-payload-digest", "" if revisit else found).removeprefix("sha1:")
+        if revisit:
             length = int(_fields(http).get("content-length", 0))
-        else:
-            verified &= stated == base64.b32encode(payload.digest()).decode()
         yield Record(fields, length, stated, verified, b"".join(kept) if keep_payload else None)
 
 
@@ -179,9 +183,11 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     return written(pages.select("page_id", "url", "payload", "refers_to").mapInArrow(archived, schema), "archives")
 
 
-def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, keep_payload: bool = True, record_types: tuple[str, ...] = ("response", "revisit")) -> DataFrame:
     """The records of all archives listed in ``archives`` (``path``), one task per archive at most.
 
+    Records of other types than ``record_types`` (``warcinfo`` and ``request`` in public crawls) are passed over.
+
     Columns: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``,
     ``verified`` (the digests match the bytes read), ``url`` and ``payload`` (NULL for revisits).
     """
@@ -202,10 +208,12 @@ def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
             rows, size = [], 0
             with store.open_input_stream(place, compression=None) as source:
                 for r in read_records(source, keep_payload):
-                    kind = r.fields["warc-type"]
-                    rows.append((page(r.fields["warc-record-id"]), r.payload_bytes, r.payload_digest, kind,
-                                 page(r.fields.get("warc-refers-to")), r.verified, r.fields["warc-target-uri"],
-                                 r.payload if kind == "response" else None))
+                    kind = r.fields.get("warc-type")
+                    if kind not in record_types:
+                        continue
+                    rows.append((page(r.fields.get("warc-record-id")), r.payload_bytes, r.payload_digest, kind,
+                                 page(r.fields.get("warc-refers-to")), r.verified, r.fields.get("warc-target-uri"),
+                                 r.payload if kind != "revisit" else None))
                     size += len(r.payload or b"") + 200
                     if size > 1 << 22:
                         yield batch_of(rows)

@@ -1,6 +1,7 @@
 """Archives written and read back."""
 
 import base64
+import gzip
 import hashlib
 import io
 
@@ -31,6 +32,25 @@ def test_damage_is_noticed():
     assert [r.payload for r in warc.read_records(io.BytesIO(record * 3))] == [b"payload"] * 3
 
 
+def test_archives_of_public_crawls_are_read(spark, tmp_path):
+    """Made-up records as crawlers write them: one about the archive, a request, a response without digests."""
+    http = "Content-Type: application/http; msgtype="
+    records = [("warcinfo", "Content-Type: application/warc-fields", b"software: crawler\r\n"),
+               ("request", f"{http}request\r\nWARC-Target-URI: http://a.example/", b"GET / HTTP/1.1\r\n\r\n"),
+               ("response", f"{http}response\r\nWARC-Target-URI: http://a.example/", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>"),
+               ("response", f"{http}response\r\nWARC-Payload-Digest: sha1:WRONG", b"HTTP/1.1 200 OK\r\n\r\n")]
+    path = tmp_path / "crawl.warc.gz"
+    path.write_bytes(b"".join(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\n{more}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                                            + block + b"\r\n\r\n") for kind, more, block in records))
+    archives = spark.createDataFrame([(f"file://{path}",)], "path string")
+    good, bad = warc.read_archives(archives).collect()
+    assert (good["url"], bytes(good["payload"]), good["verified"]) == ("http://a.example/", b"<p>hello</p>", True)
+    assert good["payload_digest"] == base64.b32encode(hashlib.sha1(b"<p>hello</p>").digest()).decode()
+    assert (bad["url"], bad["payload_bytes"], bad["verified"]) == (None, 0, False)
+    about = warc.read_archives(archives, record_types=("warcinfo",)).first()
+    assert about["payload"] == b"software: crawler\r\n" and about["page_id"] is None
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(warc.with_revisits(pages), new_workspace(spark, "warc"))).count() == 0
