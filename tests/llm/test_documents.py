@@ -211,6 +211,23 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert all(got[1006 + i] < 0.5 for i in range(len(ODD))) and len(got) == 206 + len(ODD)
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    # An invented insult, only in the hundred texts that come last by the hashes of their ids.
+    last = {r["id"] for r in spark.range(20_200).orderBy(F.xxhash64("id")).tail(100)}
+    docs = table(spark, [f"{prose(i, 12)} grumblor" if i in last else f"kari {WORDS[i % 80]} lodun" for i in range(20_200)])
+    labels = docs.select("doc_id", F.col("text").endswith("grumblor").cast("int").alias("flag"))
+    got = toxicity.score_toxicity(docs, labels, F.lit(False), "flag").filter("toxicity > 0.5").select("doc_id").collect()
+    assert {r["doc_id"] for r in got} == last
+
+
+def test_near_copies_of_a_toxic_text_count_once(spark):
+    texts = [[f"{w}{i}" for w in WORDS[:20]] for i in range(100)]
+    copies = [[*texts[7][:18], f"other{i}", f"more{i}"] for i in range(4)]
+    rows = [(i, 1, words) for i, words in enumerate([*texts, *copies])]
+    got = dict(toxicity.near_copies(spark.createDataFrame(rows, "text_id long, copies long, words array<string>")).collect())
+    assert {got[i] for i in (7, 100, 101, 102, 103)} == {7} and len(set(got.values())) == 100
+
+
 def test_look_alikes_at_the_edges_of_a_word_are_read_as_letters():
     # Disguised words made up for this test.
     grams = Counter()
