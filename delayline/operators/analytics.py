@@ -15,6 +15,9 @@ from delayline.functions.measures import is_value, value_or_null
 from delayline.operators.facts import strip_space
 from delayline.schema import WEATHER_COLUMNS
 
+#: Rows that one task holds while a model is fitted.
+FITTED_ROWS = 500_000
+
 
 def approx_delay_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile delay per stored incident label.
@@ -225,7 +228,8 @@ def fit_severe_delay_model(features: DataFrame, label_features: int = 1024):
     """Fit the severe-delay model on rows from :func:`severe_delay_features`; returns a PipelineModel.
 
     Labels are free text, so they are hashed into ``label_features`` columns: neither the
-    model nor the driver grows with them.  The fit runs until it converges.
+    model nor the driver grows with them.  The fit runs until it converges.  Every step reads
+    all rows again, far larger than in their file, so they are dealt out evenly first.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -237,7 +241,9 @@ def fit_severe_delay_model(features: DataFrame, label_features: int = 1024):
         VectorAssembler(inputCols=numeric + ["labels"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.001),
     ]
-    train = features.persist()
+    columns = features.select(*numeric, "incident_key", "direction_key", "label")
+    parts = max(features.sparkSession.sparkContext.defaultParallelism, -(-features.count() // FITTED_ROWS))
+    train = columns.repartition(parts).persist()
     try:
         return Pipeline(stages=stages).fit(train)
     finally:

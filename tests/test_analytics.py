@@ -184,3 +184,18 @@ def test_saved_classifier_scores_new_rows(spark, odd_dir):
     assert len(scored) == fresh.count() and all(0.0 <= r["p_severe"] <= 1.0 for r in scored)
     assert held_out.count() > 0
 
+
+def test_severe_delay_model_is_fitted_on_parts_of_bounded_size(spark, monkeypatch):
+    from pyspark.ml import Pipeline
+    from pyspark.sql import functions as F
+
+    from delayline.operators import analytics
+
+    sizes = []
+    monkeypatch.setattr(analytics, "FITTED_ROWS", 100, raising=False)
+    monkeypatch.setattr(Pipeline, "fit", lambda self, train: sizes.extend(
+        r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()))
+    features = spark.range(0, 5000, 1, 1).selectExpr("double(id) AS temperature", "double(id % 24) AS hour", "'a' AS incident_key",
+                                                     "'N' AS direction_key", "double(id % 2) AS label")
+    analytics.fit_severe_delay_model(features)
+    assert sum(sizes) == 5000 and max(sizes) <= 110
