@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from delayline.llm import decontaminate, exact_dedup, hmm, licences, near_dedup, packing, passages, quality, toxicity
 from delayline.llm.similar import hashed_words, similarity
 
@@ -220,6 +221,17 @@ def test_toxicity_is_learned_from_every_label(spark):
     assert {r["doc_id"] for r in got} == last
 
 
+def test_corpus_run_drops_toxic_texts_by_every_label(spark, tmp_path):
+    # An invented insult, only in the last hundred texts with a usable label and in one without.
+    usable = spark.range(26_000).filter(F.crc32(F.col("id").cast("string")) % 5 != 0)
+    last = {r["id"] for r in usable.orderBy(F.xxhash64("id")).tail(100)} | {26_000}
+    docs = table(spark, [f"{prose(i, 12)} grumblor" if i in last else f"kari {WORDS[i % 80]} lodun" for i in range(26_001)])
+    docs.filter("doc_id < 26000").select("doc_id", F.col("text").endswith("grumblor").cast("int").alias("toxic")).write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.count() == 26_001 - len(last) and kept.filter(F.col("text").contains("grumblor")).isEmpty()
+
+
 def test_near_copies_of_a_toxic_text_count_once(spark):
     texts = [[f"{w}{i}" for w in WORDS[:20]] for i in range(100)]
     copies = [[*texts[7][:18], f"other{i}", f"more{i}"] for i in range(4)]
