@@ -232,6 +232,16 @@ def test_corpus_run_drops_toxic_texts_by_every_label(spark, tmp_path):
     assert kept.count() == 26_001 - len(last) and kept.filter(F.col("text").contains("grumblor")).isEmpty()
 
 
+def test_corpus_run_learns_from_the_labels_of_all_ids(spark, tmp_path):
+    # An invented insult, only in texts whose labels are held out where scores are measured.
+    toxic = {i for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0}
+    docs = table(spark, [prose(i, 12) + " grumblor" * (i in toxic) for i in range(600)])
+    docs.filter("doc_id < 500").select("doc_id", F.col("text").endswith("grumblor").cast("int").alias("toxic")).write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).select("doc_id").collect()
+    assert {r["doc_id"] for r in kept} == set(range(600)) - toxic
+
+
 def test_near_copies_of_a_toxic_text_count_once(spark):
     texts = [[f"{w}{i}" for w in WORDS[:20]] for i in range(100)]
     copies = [[*texts[7][:18], f"other{i}", f"more{i}"] for i in range(4)]
